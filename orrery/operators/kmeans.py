@@ -170,14 +170,16 @@ class KMeansFit:
         return wide.select(*self.group_cols, "cluster", F.inline(per_dim))
 
     def summary_frame(self, spark) -> DataFrame:
-        fields = list(self.group_schema.fields) + [
-            T.StructField("k", T.IntegerType()), T.StructField("n_points", T.LongType()),
+        k_field = [] if "k" in self.group_cols else [T.StructField("k", T.IntegerType())]
+        fields = list(self.group_schema.fields) + k_field + [
+            T.StructField("n_points", T.LongType()),
             T.StructField("n_clusters", T.IntegerType()), T.StructField("cost", T.DoubleType()),
             T.StructField("restart", T.IntegerType()), T.StructField("iterations", T.IntegerType()),
             T.StructField("converged", T.BooleanType())]
         pdf = self.summary[[f.name for f in fields]].copy()
-        for c, t in [("k", "int32"), ("n_points", "int64"), ("n_clusters", "int32"),
-                     ("restart", "int32"), ("iterations", "int32")]:
+        for c, t in [("n_points", "int64"), ("n_clusters", "int32"),
+                     ("restart", "int32"), ("iterations", "int32")] + (
+                         [] if "k" in self.group_cols else [("k", "int32")]):
             pdf[c] = pdf[c].astype(t)
         return spark.createDataFrame(pdf, T.StructType(fields))
 
@@ -361,8 +363,9 @@ def _fit(spark, base, group_cols, features, fnames, restarts, max_iter, seed, ha
                      "converged": res["converged"]})
         summary_rows.append(srow)
     centers = pd.DataFrame(centre_rows, columns=[*group_cols, "cluster", "n_points", "min_id", *features])
-    summary = pd.DataFrame(summary_rows, columns=[*group_cols, "k", "n_points", "n_clusters", "cost",
-                                                  "restart", "iterations", "converged"])
+    summary_cols = list(dict.fromkeys([*group_cols, "k", "n_points", "n_clusters", "cost",
+                                       "restart", "iterations", "converged"]))
+    summary = pd.DataFrame(summary_rows, columns=summary_cols)
     return KMeansFit(group_cols, features, gschema, centers, summary,
                      int(centers.groupby(group_cols).size().max()) if len(centers) else 0)
 

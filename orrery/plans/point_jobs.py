@@ -155,14 +155,15 @@ def save_fit(run: RunFolder, fit: KM.KMeansFit, name: str) -> None:
     """Keep a fitted model: centres with sizes and the smallest member per cluster."""
     spark = run.spark
     centres = fit.centers.copy()
-    centres["min_point_id"] = centres["min_id"].astype("int64")
+    centres["smallest_member"] = centres["min_id"].map(
+        lambda v: None if v is None else str(tuple(v)) if isinstance(v, tuple) else str(v))
     long = fit.centers_long(spark)
     mapping = spark.createDataFrame(
-        centres[[*fit.group_cols, "cluster", "n_points", "min_point_id"]].astype(
+        centres[[*fit.group_cols, "cluster", "n_points", "smallest_member"]].astype(
             {"cluster": "int32", "n_points": "int64"}),
         T.StructType(list(fit.group_schema.fields) + [
             T.StructField("cluster", T.IntegerType()), T.StructField("n_points", T.LongType()),
-            T.StructField("min_point_id", T.LongType())]))
+            T.StructField("smallest_member", T.StringType())]))
     run.save(long, f"{name}_centroids")
     run.save(mapping, f"{name}_labels")
     run.save(fit.summary_frame(spark), f"{name}_summary")
@@ -180,8 +181,8 @@ def reduced_labelled(pm: PointModels, run: RunFolder, k: int = 5, n: int = 3,
     run.save(pm.scaler(), "scaler")
     run.save(pm.components().where(F.col("component") <= n), "components")
     save_fit(run, fit, "pca")
-    labelled = fit.assign(pm.projected(n)).select(*GROUP, *KEY, *COORDS, *PCS[:n], "cluster",
-                                                  *extra)
+    labelled = fit.assign(pm.projected(n)).select(*pm.group_cols, *pm.key_cols, *COORDS,
+                                                  *PCS[:n], "cluster", *extra)
     return run.save(labelled, "labelled")
 
 

@@ -7,6 +7,7 @@ tables and checkpoints survive the loss of an executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,16 +39,18 @@ def build_session(master: str | None = None, app_name: str = "orrery",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a machine-local folder would not
-    survive the loss of an executor on a cluster.
+    On a cluster the setting is required: a machine-local folder would not
+    survive the loss of an executor.  A single-machine (``local``) session
+    without the setting gets a fresh private folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for "
-            "checkpoints and written tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for "
+                "checkpoints and written tables")
+        root = tempfile.mkdtemp(prefix="orrery-")
+        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
