@@ -26,6 +26,8 @@ the driver.  Points stay distributed and are read from a persisted copy.
 
 from __future__ import annotations
 
+import logging
+import time
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -38,6 +40,8 @@ from pyspark.sql.window import Window
 
 from orrery.operators.local_kmeans import best_starts
 
+LOG = logging.getLogger(__name__)
+
 TIE_TOLERANCE = 1e-9
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _U53 = 2 ** 53
@@ -51,29 +55,37 @@ def _center_cols(prefix: str, j: int, d: int) -> list[str]:
     return [f"{prefix}{j}_{t}" for t in range(d)]
 
 
-def squared_distance(features: list[Column], centre: list[Column]) -> Column:
-    """Sum of squared differences; null when the centre is absent."""
-    terms = [(x - c) * (x - c) for x, c in zip(features, centre)]
-    total = terms[0]
-    for term in terms[1:]:
-        total = total + term
-    return total
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
 
+def squared_distance(features: list[str], centre: list[str]) -> Column:
+    """Sum of squared differences between two lists of columns; null when the centre is absent.
 
-def nearest_label(dists: list[Column], tolerance: float = TIE_TOLERANCE) -> Column:
-    """Index of the smallest distance; near-ties (relative ``tolerance``) go low."""
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    limit = best * F.lit(1.0 + tolerance)
-    return F.coalesce(*[F.when(dj <= limit, F.lit(j)) for j, dj in enumerate(dists)],
-                      F.lit(None).cast("int")).cast("int")
+    Built as one SQL expression: a single call, however many dimensions.
+    """
+    terms = [f"({_q(x)} - {_q(c)}) * ({_q(x)} - {_q(c)})" for x, c in zip(features, centre)]
+    return F.expr(" + ".join(terms))
 
 
-def pick(values: list[Column], index: Column) -> Column:
-    """``values[index]`` as a CASE expression (keeps whole-stage codegen)."""
-    expr = F.lit(None).cast("double")
-    for j, v in enumerate(values):
-        expr = F.when(index == j, v).otherwise(expr)
-    return expr
+def with_nearest(df: DataFrame, dists: list[Column], label_col: str, d2_col: str,
+                 keep: list[str] | None = None, tag: str = "") -> DataFrame:
+    """Keep ``keep`` columns and add the nearest label and its squared distance.
+
+    Each distance is computed once in its own projection, then the label
+    (near-ties within a relative ``TIE_TOLERANCE`` go to the lower label) and
+    the chosen distance, so the plan stays linear in k * d.
+    """
+    keep = list(df.columns) if keep is None else keep
+    names = [f"_dist{tag}{j}" for j in range(len(dists))]
+    staged = df.select(*keep, *[dj.alias(n) for dj, n in zip(dists, names)])
+    best = f"least({', '.join(names)})" if len(names) > 1 else names[0]
+    limit = f"({best}) * {1.0 + TIE_TOLERANCE!r}"
+    cases = " ".join(f"WHEN {n} <= {limit} THEN {j}" for j, n in enumerate(names))
+    label = F.expr(f"CAST(CASE {cases} END AS INT)")
+    staged = staged.select(*keep, *names, label.alias(label_col))
+    chosen = " ".join(f"WHEN {_q(label_col)} = {j} THEN {n}" for j, n in enumerate(names))
+    return staged.select(*keep, label_col, F.expr(f"CASE {chosen} END").alias(d2_col))
 
 
 def _uniform(id_col: Column, *salt: int) -> Column:
@@ -144,13 +156,9 @@ class KMeansFit:
         d = len(self.features)
         wide, n = self._wide(spark)
         joined = _join_small(df, wide, self.group_cols, n, self.kmax * d)
-        xs = [F.col(f).cast("double") for f in self.features]
-        dists = [squared_distance(xs, [F.col(c) for c in _center_cols("c", j, d)])
-                 for j in range(self.kmax)]
-        label = nearest_label(dists)
-        out = (joined.withColumn(label_col, label)
-               .withColumn(distance_col, F.sqrt(pick(dists, F.col(label_col)))))
-        return out.select(*df.columns, label_col, distance_col)
+        dists = [squared_distance(self.features, _center_cols("c", j, d)) for j in range(self.kmax)]
+        out = with_nearest(joined, dists, label_col, "_nearest_d2", keep=list(df.columns))
+        return out.select(*df.columns, label_col, F.sqrt("_nearest_d2").alias(distance_col))
 
     def centers_frame(self, spark) -> DataFrame:
         """Centres as a DataFrame: group columns, cluster and one column per feature."""
@@ -285,16 +293,17 @@ def _fit(spark, base, group_cols, features, fnames, restarts, max_iter, seed, ha
     iteration = 0
     while active and iteration < max_iter:
         iteration += 1
+        started = time.time()
         width = max(len(cs) for cs in active.values())
         sf, n = state_frame(active, width, prev)
         joined = _join_small(base, sf, group_cols, n, 2 * width * d)
-        cur = [squared_distance(xs, [F.col(c) for c in _center_cols("c", j, d)])
-               for j in range(width)]
-        old = [squared_distance(xs, [F.col(c) for c in _center_cols("p", j, d)])
-               for j in range(width)]
-        labelled = (joined.withColumn("_l", nearest_label(cur))
-                    .withColumn("_d2", pick(cur, F.col("_l")))
-                    .withColumn("_ch", (nearest_label(old) != F.col("_l")).cast("long")))
+        cur = [squared_distance(fnames, _center_cols("c", j, d)) for j in range(width)]
+        old = [squared_distance(fnames, _center_cols("p", j, d)) for j in range(width)]
+        keep = [*group_cols, "_r", "_id", "_o", *fnames]
+        with_old = with_nearest(joined, old, "_lp", "_d2p", keep=keep + [
+            c for j in range(width) for c in _center_cols("c", j, d)], tag="p")
+        labelled = with_nearest(with_old, cur, "_l", "_d2", keep=keep + ["_lp"], tag="c")
+        labelled = labelled.select(*keep, "_l", "_d2", (F.col("_lp") != F.col("_l")).cast("long").alias("_ch"))
         stats = (labelled.groupBy(*group_cols, "_r", "_l").agg(
             F.count(F.lit(1)).alias("n"), *[F.sum(x).alias(f"s{t}") for t, x in enumerate(fnames)],
             F.sum("_d2").alias("cost"), F.sum("_ch").alias("changed"),
@@ -335,6 +344,10 @@ def _fit(spark, base, group_cols, features, fnames, restarts, max_iter, seed, ha
                     "n": {j: by_label[j]["n"] for j in by_label},
                     "min_id": {j: by_label[j]["min_id"] for j in by_label},
                     "iterations": iteration, "converged": False}
+        new_active, new_prev = _prune(new_active, new_prev, per, finished,
+                                      by_ratio=iteration >= PRUNE_AFTER)
+        LOG.info("lloyd step %d: %d open fits, %d label changes, %.2fs", iteration, len(active),
+                 sum(r["changed"] for r in stats), time.time() - started)
         if need_far:
             _refill_empty(base, labelled, group_cols, fnames, need_far)
         active, prev = new_active, new_prev
@@ -378,13 +391,22 @@ def total_sum_of_squares(points: DataFrame, group_cols: list[str], features: lis
     return out.select(*group_cols, tss.alias("tss"))
 
 
-SAMPLE_ROWS = 20_000
+# Seeding sample per group: at most SAMPLE_CELLS numbers (rows x dims), at
+# least MIN_SAMPLE_ROWS rows; local fits per group shrink so that rows x runs
+# stays near RUN_BUDGET.
+SAMPLE_CELLS = 1_000_000
+MIN_SAMPLE_ROWS = 20_000
 LOCAL_RUNS = 24
+MIN_LOCAL_RUNS = 4
+RUN_BUDGET = 240_000
+# A restart whose cost is this much above the best after PRUNE_AFTER steps stops.
+PRUNE_RATIO = 1.10
+PRUNE_AFTER = 3
 
 
 def _sample_starts(base: DataFrame, group_cols: list[str], gschema: T.StructType,
                    fnames: list[str], groups: dict, restarts: int, seed: int,
-                   sample_rows: int = SAMPLE_ROWS, local_runs: int = LOCAL_RUNS) -> dict:
+                   sample_rows: int | None = None, local_runs: int = LOCAL_RUNS) -> dict:
     """Choose ``restarts`` starting centre sets per group.
 
     Each group contributes a uniform hash sample of about ``sample_rows``
@@ -396,6 +418,8 @@ def _sample_starts(base: DataFrame, group_cols: list[str], gschema: T.StructType
     """
     spark = base.sparkSession
     d = len(fnames)
+    if sample_rows is None:
+        sample_rows = max(MIN_SAMPLE_ROWS, SAMPLE_CELLS // max(d, 1))
     kmax = max(g["k"] for g in groups.values())
     n_far = 4 * kmax
     info_rows = []
@@ -408,7 +432,7 @@ def _sample_starts(base: DataFrame, group_cols: list[str], gschema: T.StructType
     u = _uniform(F.col("_id"), seed, 101)
     sampled = (with_info.where(u < F.col("_frac"))
                .select(*group_cols, *fnames, (F.lit(1.0) / F.col("_frac")).alias("_w"), "_kg"))
-    d2m = squared_distance([F.col(f) for f in fnames], [F.col(f"_m{t}") for t in range(d)])
+    d2m = squared_distance(fnames, [f"_m{t}" for t in range(d)])
     rank = F.row_number().over(
         Window.partitionBy(*group_cols).orderBy(F.col("_d2m").desc(), F.col("_id")))
     sample = sampled
@@ -429,7 +453,8 @@ def _sample_starts(base: DataFrame, group_cols: list[str], gschema: T.StructType
         order = np.lexsort(x.T[::-1])
         x, w = x[order], w[order]
         k = int(pdf["_kg"].iloc[0])
-        starts = best_starts(x, w, k, local_runs, restarts, seed)
+        runs = max(MIN_LOCAL_RUNS, min(local_runs, RUN_BUDGET // max(len(x), 1)))
+        starts = best_starts(x, w, k, runs, restarts, seed)
         rows = []
         for r, cs in enumerate(starts):
             for j, c in enumerate(cs):
@@ -464,3 +489,32 @@ def _refill_empty(base: DataFrame, labelled: DataFrame, group_cols: list[str],
         rows = by_kr.get(kr, [])
         for j, row in zip(empty, rows):
             nxt[j] = np.array([row[f] for f in fnames], dtype=float)
+
+
+def _prune(active: dict, prev: dict, per: dict, finished: dict,
+           by_ratio: bool = True) -> tuple[dict, dict]:
+    """Stop restarts that are very unlikely to end with the lowest cost.
+
+    A restart stops when a finished restart of its group already costs no
+    more than it does, or (``by_ratio``) when its cost is ``PRUNE_RATIO``
+    times the best current cost of its group.
+    """
+    cost = {kr: float(sum(r["cost"] for r in rows)) for kr, rows in per.items()}
+    for kr, res in finished.items():
+        cost[kr] = res["cost"]
+    best: dict = {}
+    for (key, r), c in cost.items():
+        best[key] = min(best.get(key, float("inf")), c)
+    done_best: dict = {}
+    for (key, r), res in finished.items():
+        done_best[key] = min(done_best.get(key, float("inf")), res["cost"])
+    keep = {}
+    for kr, cs in active.items():
+        c = cost.get(kr)
+        if c is None:
+            keep[kr] = cs
+        elif kr[0] in done_best and c >= done_best[kr[0]]:
+            continue
+        elif not by_ratio or c <= PRUNE_RATIO * best[kr[0]] or best[kr[0]] == 0:
+            keep[kr] = cs
+    return keep, {kr: prev[kr] for kr in keep}

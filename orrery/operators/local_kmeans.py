@@ -27,14 +27,14 @@ def plus_plus(x: np.ndarray, w: np.ndarray, k: int, rng: np.random.Generator) ->
     trials = 2 + int(np.log(max(k, 2)))
     first = rng.choice(n, p=w / w.sum())
     centres = [x[first]]
-    closest = _exact_sq_dists(x, x[first][None, :])[:, 0]
+    closest = _sq_dists(x, x[first][None, :])[:, 0]
     for _ in range(1, k):
         mass = w * closest
         total = mass.sum()
         if total <= 0:
             break
         cand = rng.choice(n, size=trials, p=mass / total)
-        d_cand = _exact_sq_dists(x, x[cand])
+        d_cand = _sq_dists(x, x[cand])
         pots = (w[:, None] * np.minimum(closest[:, None], d_cand)).sum(axis=0)
         best = int(np.argmin(pots))
         centres.append(x[cand[best]])
@@ -48,14 +48,15 @@ def lloyd(x: np.ndarray, w: np.ndarray, centres: np.ndarray,
     centres = centres.copy()
     labels = None
     for _ in range(max_iter):
-        d2 = _exact_sq_dists(x, centres)
+        d2 = _sq_dists(x, centres)
         new_labels = d2.argmin(axis=1)
         if labels is not None and np.array_equal(new_labels, labels):
             break
         labels = new_labels
         kk = len(centres)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, labels, w[:, None] * x)
+        wx = w[:, None] * x
+        sums = np.stack([np.bincount(labels, weights=wx[:, t], minlength=kk)
+                         for t in range(x.shape[1])], axis=1)
         mass = np.bincount(labels, weights=w, minlength=kk)
         own = d2[np.arange(len(x)), labels]
         for j in range(kk):
