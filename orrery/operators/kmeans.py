@@ -224,7 +224,7 @@ def fit(points: DataFrame, group_cols: list[str], features: list[str], k: int |
         *group_cols, id_expr.cast("long").alias("_id"), order_expr.alias("_o"),
         k_expr.cast("int").alias("_k"),
         *[F.col(f).cast("double").alias(n) for f, n in zip(features, fnames)])
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    base = _spread(base).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _fit(spark, base, group_cols, features, fnames, restarts, max_iter, seed,
                     has_id=bool(order_cols))
@@ -232,6 +232,19 @@ def fit(points: DataFrame, group_cols: list[str], features: list[str], k: int |
         base.unpersist()
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Give an iterated table at least one partition per core.
+
+    Every Lloyd step rereads the persisted points; with fewer partitions than
+    cores (a small file, or a shuffle that adaptive execution coalesced),
+    cores would sit idle on every step, so such a table is spread once.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _group_schema(base: DataFrame, group_cols: list[str]) -> T.StructType:
     by_name = {f.name: f for f in base.schema.fields}
     return T.StructType([T.StructField(g, by_name[g].dataType) for g in group_cols])
@@ -399,8 +412,7 @@ MIN_SAMPLE_ROWS = 20_000
 LOCAL_RUNS = 24
 MIN_LOCAL_RUNS = 4
 RUN_BUDGET = 240_000
-# A restart whose cost is this much above the best after PRUNE_AFTER steps stops.
-PRUNE_RATIO = 1.10
+# After PRUNE_AFTER Lloyd steps only the cheapest open restart of a group goes on.
 PRUNE_AFTER = 3
 
 
@@ -496,8 +508,9 @@ def _prune(active: dict, prev: dict, per: dict, finished: dict,
     """Stop restarts that are very unlikely to end with the lowest cost.
 
     A restart stops when a finished restart of its group already costs no
-    more than it does, or (``by_ratio``) when its cost is ``PRUNE_RATIO``
-    times the best current cost of its group.
+    more than it does, or (``by_ratio``, after ``PRUNE_AFTER`` steps) when it
+    is not the cheapest open restart of its group: by then each restart
+    has settled into its basin, and later steps change costs very little.
     """
     cost = {kr: float(sum(r["cost"] for r in rows)) for kr, rows in per.items()}
     for kr, res in finished.items():
@@ -515,6 +528,6 @@ def _prune(active: dict, prev: dict, per: dict, finished: dict,
             keep[kr] = cs
         elif kr[0] in done_best and c >= done_best[kr[0]]:
             continue
-        elif not by_ratio or c <= PRUNE_RATIO * best[kr[0]] or best[kr[0]] == 0:
+        elif not by_ratio or c <= best[kr[0]]:
             keep[kr] = cs
     return keep, {kr: prev[kr] for kr in keep}

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 
+LARGE_SAMPLE = 50_000
+
 
 def _sq_dists(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     x2 = np.einsum("ij,ij->i", x, x)[:, None]
@@ -75,9 +77,12 @@ def best_starts(x: np.ndarray, w: np.ndarray, k: int, n_init: int, keep: int,
     """Run ``n_init`` seeded fits and return up to ``keep`` distinct best centre sets."""
     rng = np.random.default_rng(seed)
     results = []
+    # Large samples only seed the full-data steps that follow, so their
+    # local refinement is cut short.
+    steps = 300 if len(x) <= LARGE_SAMPLE else 40
     for _ in range(n_init):
         c0 = plus_plus(x, w, k, rng)
-        centres, cost = lloyd(x, w, c0)
+        centres, cost = lloyd(x, w, c0, max_iter=steps)
         results.append((cost, centres))
     results.sort(key=lambda t: t[0])
     chosen: list[np.ndarray] = []
