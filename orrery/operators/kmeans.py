@@ -362,7 +362,7 @@ def _fit(spark, base, group_cols, features, fnames, restarts, max_iter, seed, ha
         LOG.info("lloyd step %d: %d open fits, %d label changes, %.2fs", iteration, len(active),
                  sum(r["changed"] for r in stats), time.time() - started)
         if need_far:
-            _refill_empty(base, labelled, group_cols, fnames, need_far)
+            _refill_empty(joined, group_cols, fnames, width, need_far)
         active, prev = new_active, new_prev
         if iteration == max_iter:
             break
@@ -481,18 +481,24 @@ def _sample_starts(base: DataFrame, group_cols: list[str], gschema: T.StructType
     return centres
 
 
-def _refill_empty(base: DataFrame, labelled: DataFrame, group_cols: list[str],
-                  fnames: list[str], need: dict) -> None:
+def _refill_empty(joined: DataFrame, group_cols: list[str], fnames: list[str], width: int,
+                  need: dict) -> None:
     """Give each empty cluster one of the points farthest from their centres.
 
     Runs only when a Lloyd step leaves a cluster empty: one top-m pass over
-    the groups concerned (m = number of empty clusters, partial top-k per
-    partition before the shuffle).
+    the points joined with the current centres (m = number of empty
+    clusters, partial top-k per partition before the shuffle).  Only points
+    at a positive distance qualify; an empty centre with none left is
+    removed.
     """
+    d = len(fnames)
     m = max(len(empty) for empty, _ in need.values())
+    dists = [squared_distance(fnames, _center_cols("c", j, d)) for j in range(width)]
+    nearest = F.least(*dists) if width > 1 else dists[0]
     rank = F.row_number().over(
         Window.partitionBy(*group_cols, "_r").orderBy(F.col("_d2").desc(), F.col("_id")))
-    far = (labelled.withColumn("_rk", rank).where(F.col("_rk") <= m)
+    far = (joined.select(*group_cols, "_r", "_id", *fnames, nearest.alias("_d2"))
+           .where(F.col("_d2") > 0).withColumn("_rk", rank).where(F.col("_rk") <= m)
            .select(*group_cols, "_r", "_rk", *fnames).collect())
     by_kr: dict[tuple, list] = {}
     for row in sorted(far, key=lambda r: r["_rk"]):
@@ -501,6 +507,10 @@ def _refill_empty(base: DataFrame, labelled: DataFrame, group_cols: list[str],
         rows = by_kr.get(kr, [])
         for j, row in zip(empty, rows):
             nxt[j] = np.array([row[f] for f in fnames], dtype=float)
+        # No point lies away from the centres: the group has fewer distinct
+        # points than centres, so the unfilled ones are dropped.
+        for j in sorted(empty[len(rows):], reverse=True):
+            del nxt[j]
 
 
 def _prune(active: dict, prev: dict, per: dict, finished: dict,

@@ -61,13 +61,19 @@ def lloyd(x: np.ndarray, w: np.ndarray, centres: np.ndarray,
                          for t in range(x.shape[1])], axis=1)
         mass = np.bincount(labels, weights=w, minlength=kk)
         own = d2[np.arange(len(x)), labels]
+        keep = np.ones(kk, dtype=bool)
         for j in range(kk):
             if mass[j] > 0:
                 centres[j] = sums[j] / mass[j]
-            else:
+            elif own.max() > 0:
                 far = int(np.argmax(own))
                 centres[j] = x[far]
                 own[far] = -1.0
+            else:
+                keep[j] = False
+        if not keep.all():
+            centres = centres[keep]
+            labels = None
     d2 = _exact_sq_dists(x, centres)
     return centres, float((w * d2.min(axis=1)).sum())
 
