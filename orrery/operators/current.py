@@ -62,7 +62,12 @@ def current_point_rows(rows: DataFrame) -> DataFrame:
 
 def point_row_problems(rows: DataFrame) -> DataFrame:
     """Points whose chosen version is unusable, with the reason and bad-value count."""
-    versions = chosen_versions(rows).where(~F.col("valid"))
+    return problems_of(chosen_versions(rows))
+
+
+def problems_of(versions: DataFrame) -> DataFrame:
+    """Quarantine rows for the chosen versions (from :func:`chosen_versions`) that are invalid."""
+    versions = versions.where(~F.col("valid"))
     n_null = sum(F.col(c).isNull().cast("int") for c in COORDS)
     n_nan = sum(F.coalesce(F.isnan(c), F.lit(False)).cast("int") for c in COORDS)
     n_bad = sum((~finite(F.col(c))).cast("int") for c in COORDS)

@@ -46,7 +46,7 @@ def current_point_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     good = (versions.where("valid")
             .select("point_id", "dataset_id", *[CUR.no_negative_zero(c) for c in COORDS],
                     "observed_at", "loaded_at", "batch", "n_versions"))
-    run.save(CUR.point_row_problems(rows), "quarantine")
+    run.save(CUR.problems_of(versions), "quarantine")
     return run.save(good, "current")
 
 
