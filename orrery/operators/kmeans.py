@@ -32,13 +32,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from orrery.operators.local_kmeans import best_starts
+from orrery.session import keep_for_reuse
 
 LOG = logging.getLogger(__name__)
 
@@ -224,7 +224,7 @@ def fit(points: DataFrame, group_cols: list[str], features: list[str], k: int |
         *group_cols, id_expr.cast("long").alias("_id"), order_expr.alias("_o"),
         k_expr.cast("int").alias("_k"),
         *[F.col(f).cast("double").alias(n) for f, n in zip(features, fnames)])
-    base = _spread(base).persist(StorageLevel.MEMORY_AND_DISK)
+    base = keep_for_reuse(_spread(base))
     try:
         return _fit(spark, base, group_cols, features, fnames, restarts, max_iter, seed,
                     has_id=bool(order_cols))

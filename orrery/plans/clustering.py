@@ -18,14 +18,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orrery.operators import kmeans as KM
 from orrery.operators import pca as PCA
 from orrery.operators import scaling as SC
+from orrery.session import keep_for_reuse
 
 COORDS = ["x1", "x2", "x3", "x4", "x5", "x6"]
 SCALED = ["s1", "s2", "s3", "s4", "s5", "s6"]
@@ -42,8 +41,8 @@ class PointModels:
     """Models fitted on one point table, grouped by ``group_cols``.
 
     ``points`` must hold the group columns, the key columns and the
-    coordinate columns.  It is persisted on first use; call
-    :meth:`release` when done.
+    coordinate columns.  It is kept for reuse (persisted locally, a reliable
+    checkpoint on a cluster); call :meth:`release` when done.
     """
 
     points: DataFrame
@@ -55,7 +54,7 @@ class PointModels:
     _cache: dict = field(default_factory=dict)
 
     def __post_init__(self):
-        self.points = self.points.persist(StorageLevel.MEMORY_AND_DISK)
+        self.points = keep_for_reuse(self.points)
 
     def release(self) -> None:
         self.points.unpersist()
@@ -154,7 +153,3 @@ def member_means(labelled: DataFrame, group_cols: list[str], cols: list[str],
     """Size and mean of ``cols`` per group and cluster."""
     return (labelled.groupBy(*group_cols, label)
             .agg(F.count(F.lit(1)).alias("n_points"), *[F.avg(c).alias(c) for c in cols]))
-
-
-def centres_as_pandas(fit: KM.KMeansFit) -> pd.DataFrame:
-    return fit.centers

@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -58,3 +59,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/orrery/{job}/{uuid.uuid4().hex}"
+
+
+def keep_for_reuse(df: DataFrame) -> DataFrame:
+    """Keep a table that several jobs will reread.
+
+    On a cluster it is written to the shared checkpoint folder (reliable
+    ``checkpoint``), so losing an executor costs no recomputation of its
+    lineage; a single-machine session keeps it in memory and local disk.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.master.startswith("local"):
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
