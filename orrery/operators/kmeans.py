@@ -21,7 +21,8 @@ step runs as one Spark job over all groups and all restarts at once:
   cluster's smallest id.
 
 Only centres and per-cluster sums (groups x restarts x k x d numbers) reach
-the driver.  Points stay distributed and are read from a persisted copy.
+the Spark driver.  Points stay distributed; the steps reread one kept copy
+(persisted locally, a reliable checkpoint on a cluster).
 """
 
 from __future__ import annotations
