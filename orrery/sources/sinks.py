@@ -26,6 +26,11 @@ class RunFolder:
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` and return it read back."""
         path = self.table(name)
+        if partition_by:
+            # Rows of one folder go to few tasks (few files per folder);
+            # adaptive execution splits a hot folder over several tasks and
+            # merges small ones.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
