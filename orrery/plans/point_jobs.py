@@ -169,6 +169,22 @@ def save_fit(run: RunFolder, fit: KM.KMeansFit, name: str) -> None:
     run.save(fit.summary_frame(spark), f"{name}_summary")
 
 
+def assign_clusters(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+    """Label every usable delivered row (old versions and repeats too) with the raw k=6 model.
+
+    The model is fitted on the current readings, as in :func:`cluster_raw_space`;
+    each row with six finite coordinates then gets its nearest centre (a
+    broadcast join against the small centre table, no shuffle of the rows).
+    """
+    pm = point_models(spark, folder)
+    try:
+        fit = pm.raw_fit(k)
+        rows = TB.point_rows(spark, folder).where(CUR.all_finite())
+        return RunFolder(spark, "assign_clusters").save(fit.assign(rows), "assignments")
+    finally:
+        pm.release()
+
+
 def cluster_raw_space(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
     """Label every current point with its dataset's raw-space k-means cluster."""
     return raw_space_table(spark, folder, k).select(*GROUP, *KEY, *COORDS, "cluster")
