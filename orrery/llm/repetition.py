@@ -82,7 +82,7 @@ def covered(longest: np.ndarray, least: int) -> np.ndarray:
     return np.cumsum(depth[:-1]) > 0
 
 
-def repetition_rules(docs: DataFrame, least_words: int = 10, most_covered: float = 0.3,
+def repetition_rules(docs: DataFrame, least_words: int = 10, most_covered: float = 0.5,
                      most_words: int = 100) -> DataFrame:
     """Measure the repetition in each text and judge it.
 
