@@ -92,12 +92,13 @@ def _locate(words: Words, ids: np.ndarray, size: int, phrases: dict[int, int]) -
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, more: tuple[str, ...] = (),
-                             shard_bytes: int = 12 << 20) -> DataFrame:
+                             layout: bool = False, shard_bytes: int = 12 << 20) -> DataFrame:
     """Remove every word covered by ``window`` words in a row that an earlier document holds too.
 
     Earlier means a smaller doc_id.  Windows are judged on the texts as they came.  Returns
     doc_id, n_words, n_removed and kept (the words left, joined by one blank) for every row, and
-    the columns named in ``more``.  A null text has no words; rows without a doc_id stay whole and
+    the columns named in ``more``.  With ``layout``, kept is the text as it stood without the removed
+    words.  A null text has no words; rows without a doc_id stay whole and
     remove nothing elsewhere; rows that share a doc_id remove nothing from each other.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),
@@ -153,7 +154,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, more: tuple[str,
         words = hash_words(_texts(texts.column("text")))
         gone = _locate(words, ids, window, phrases)
         kept = []
-        for a, b in zip(words.first.tolist(), words.first[1:].tolist()):
+        bounds = np.cumsum([0, *(len(t) + 1 for t in _texts(texts.column("text")))]).tolist()
+        for a, b, left, right in zip(words.first.tolist(), words.first[1:].tolist(), bounds, bounds[1:]):
+            if layout:
+                edge = np.flatnonzero(np.diff(gone[a:b].view(np.int8), prepend=0)) + a
+                cuts = [left, *words.start[edge].tolist(), right - 1]
+                kept.append(b"".join([words.data[s:e] for s, e in zip(cuts[::2], cuts[1::2])]))
+                continue
             stay = np.flatnonzero(~gone[a:b]) + a
             kept.append(b" ".join([words.data[s:e] for s, e in zip(words.start[stay].tolist(),
                                                                    words.end[stay].tolist())]))

@@ -203,6 +203,17 @@ def score_texts(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     return texts(docs).mapInArrow(run, "doc_id long, score double")
 
 
+def without_toxic(docs: DataFrame, lexicon: Lexicon, least: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``least``, with all their columns."""
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            yield batch.filter(pa.array([lexicon.score(t or "") < least for t in batch.column(at).to_pylist()]))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id="doc_id"):
     """True for the third of the ids whose labels only serve to test."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
