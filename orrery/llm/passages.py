@@ -21,7 +21,6 @@ from orrery.llm.words import Words, hash_words, window_hashes
 
 #: Words of the short runs that stand for the windows around them.
 RUN = 5
-SURROGATES = np.uint32(0xD800)
 
 
 def _anchors(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -54,45 +53,46 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def _locate(words: Words, ids: np.ndarray, size: int, phrases: dict[int, int]) -> np.ndarray:
+def _locate(words: Words, ids: np.ndarray, size: int, phrases: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Which words lie in a phrase whose smallest document id is below that of their own text.
 
-    ``phrases`` maps the hash of a window to that id.  Its words are read where it stands
-    first; the automaton then finds the same words wherever they are in these texts.
+    ``phrases`` holds sorted window hashes and ``owners`` those ids.  The short runs that stand for
+    these windows are read where they are first; the automaton finds them wherever they occur
+    in the texts, and the windows around each occurrence are then compared with the phrases.
     """
     gone = np.zeros(len(words.hash) + 1, np.int64)
-    at, text, _ = _windows(words, size)
-    if not len(at) or not phrases:
+    at, text, anchor = _windows(words, size)
+    if not len(at) or not len(phrases):
         return gone[:-1] > 0
-    hashes = window_hashes(words.hash, size)[at].view(np.int64)
-    known = np.fromiter(phrases, np.int64, len(phrases))
-    places = np.flatnonzero(np.isin(hashes, known))
-    found, first = np.unique(hashes[places], return_index=True)
-    used = np.zeros(len(words.hash) + 1, np.int64)
-    np.add.at(used, at[places], 1)
-    np.add.at(used, at[places] + size, -1)
-    used = np.cumsum(used[:-1]) > 0
-    # One character for each different word of a phrase, the zero character for all others.
-    codes = np.zeros(len(words.hash), np.uint32)
-    codes[used] = np.unique(words.hash[used], return_inverse=True)[1] + 1
-    codes[codes >= SURROGATES] += np.uint32(0x800)
-    signs = codes.astype("<u4").tobytes().decode("utf-32-le")
+    hashes = window_hashes(words.hash, size).view(np.int64)
+    known = np.isin(hashes[at], phrases)
+    run = min(RUN, size)
+    runs = window_hashes(words.hash, run)
+    found, first = np.unique(runs, return_index=True)
     automaton = ahocorasick.Automaton()
-    for phrase, place in zip(found.tolist(), at[places[first]].tolist()):
-        automaton.add_word(signs[place:place + size], phrases[phrase])
+    for place in first[np.isin(found, anchor[known])].tolist():
+        phrase = b" ".join([words.data[s:e] for s, e in zip(words.start[place:place + run].tolist(),
+                                                            words.end[place:place + run].tolist())])
+        automaton.add_word(f" {phrase.decode('latin-1')} ", 0)
     automaton.make_automaton()
-    for number in np.unique(text[places]).tolist():
-        begin, own = int(words.first[number]), ids[number]
-        ends = [end for end, owner in automaton.iter(signs[begin:int(words.first[number + 1])]) if owner < own]
-        if ends:
-            ends = np.array(ends) + begin + 1
-            np.add.at(gone, ends - size, 1)
-            np.add.at(gone, ends, -1)
+    for number in np.unique(text[known]).tolist():
+        a, b = int(words.first[number]), int(words.first[number + 1])
+        spread = b" ".join([b"", *words.data[words.start[a]:words.end[b - 1]].split(), b""])
+        ends = [end for end, _ in automaton.iter(spread.decode("latin-1"))]
+        # The blank behind word i of the text lies at the sum of the word lengths up to i, plus i + 1.
+        behind = np.cumsum(words.end[a:b] - words.start[a:b] + 1)
+        last = np.searchsorted(behind, np.array(ends, np.int64))
+        starts = np.unique((last - run + 1)[:, None] - np.arange(size - run + 1)) + a
+        starts = starts[(starts >= a) & (starts <= b - size)]
+        place = np.minimum(np.searchsorted(phrases, hashes[starts]), len(phrases) - 1)
+        starts = starts[(phrases[place] == hashes[starts]) & (owners[place] < ids[number])]
+        gone[starts] += 1
+        gone[starts + size] -= 1
     return np.cumsum(gone[:-1]) > 0
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, more: tuple[str, ...] = (),
-                             layout: bool = False, shard_bytes: int = 12 << 20) -> DataFrame:
+                             layout: bool = False, shard_bytes: int = 8 << 20) -> DataFrame:
     """Remove every word covered by ``window`` words in a row that an earlier document holds too.
 
     Earlier means a smaller doc_id.  Windows are judged on the texts as they came.  Returns
@@ -123,7 +123,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, more: tuple[str,
     near = spread.join(recurring, "anchor", "left_semi").distinct()
 
     def candidates(texts: pa.Table, marks: pa.Table) -> pa.Table:
-        """Windows with a recurring anchor, with the smallest and largest document of the shard."""
+        """Windows with a recurring anchor, with the smallest document of the shard and the span to its largest."""
         found = []
         wanted = marks.column("anchor").to_numpy()
         for batch in in_slices(texts.to_batches() if len(wanted) else [], 4 << 20):
@@ -140,30 +140,27 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, more: tuple[str,
         first, last = np.flatnonzero(edge[:-1]), np.flatnonzero(edge[1:])
         number = texts.column("shard")[0].as_py() if len(texts) else 0
         return pa.table({"shard": np.full(len(first), number, np.int64), "phrase": hashes[first],
-                         "low": ids[first], "high": ids[last]})
+                         "low": ids[first], "span": ids[last] - ids[first]})
 
     held = saved(named.groupBy("shard").cogroup(near.groupBy("shard")).applyInArrow(
-        candidates, "shard long, phrase long, low long, high long"), "passages")
-    owners = (held.groupBy("phrase").agg(F.min("low").alias("owner"), F.max("high").alias("top"))
-              .filter("owner < top").select("phrase", "owner"))
-    confirmed = held.join(owners, "phrase").filter("owner < high").select("shard", "phrase", "owner")
+        candidates, "shard long, phrase long, low long, span long"), "passages")
+    owners = held.groupBy("phrase").agg(F.min("low").alias("owner"))
+    confirmed = (held.join(owners, "phrase").filter("owner < low + span")
+                 .select("shard", "phrase", "owner"))
 
     def remove(texts: pa.Table, marks: pa.Table) -> pa.Table:
-        phrases = dict(zip(marks.column("phrase").to_pylist(), marks.column("owner").to_pylist()))
+        phrases, owners = marks.column("phrase").to_numpy(), marks.column("owner").to_numpy()
+        order = np.argsort(phrases)
         ids = np.array([np.iinfo(np.int64).min if i is None else i for i in texts.column("doc_id").to_pylist()])
         words = hash_words(_texts(texts.column("text")))
-        gone = _locate(words, ids, window, phrases)
+        gone = _locate(words, ids, window, phrases[order], owners[order])
         kept = []
         bounds = np.cumsum([0, *(len(t) + 1 for t in _texts(texts.column("text")))]).tolist()
         for a, b, left, right in zip(words.first.tolist(), words.first[1:].tolist(), bounds, bounds[1:]):
-            if layout:
-                edge = np.flatnonzero(np.diff(gone[a:b].view(np.int8), prepend=0)) + a
-                cuts = [left, *words.start[edge].tolist(), right - 1]
-                kept.append(b"".join([words.data[s:e] for s, e in zip(cuts[::2], cuts[1::2])]))
-                continue
-            stay = np.flatnonzero(~gone[a:b]) + a
-            kept.append(b" ".join([words.data[s:e] for s, e in zip(words.start[stay].tolist(),
-                                                                   words.end[stay].tolist())]))
+            edge = np.flatnonzero(np.diff(gone[a:b].view(np.int8), prepend=0)) + a
+            cuts = [left, *words.start[edge].tolist(), right - 1]
+            stay = [words.data[s:e] for s, e in zip(cuts[::2], cuts[1::2])]
+            kept.append(b"".join(stay) if layout else b" ".join(b" ".join(stay).split()))
         removed = np.r_[0, np.cumsum(gone)]
         return pa.table([texts.column("doc_id"), pa.array(np.diff(words.first)),
                          pa.array(removed[words.first[1:]] - removed[words.first[:-1]]),

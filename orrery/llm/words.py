@@ -35,18 +35,35 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(np.r_[np.uint64(1), np.full(count, base, np.uint64)])
 
 
-def hash_words(texts: list[bytes]) -> Words:
-    """Find and hash the words of all texts; equal words have equal hashes everywhere."""
-    data = b"\n".join([*texts, b""])
+def _hash_block(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the words of one block, which ends in a blank."""
     letters = np.frombuffer(data, np.uint8)
     blank = IS_BLANK[letters]
-    edge = np.flatnonzero(np.diff(blank.view(np.int8), prepend=1, append=1))
+    edge = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    if len(data) and not blank[0]:
+        edge = np.r_[0, edge]
     start, end = edge[::2], edge[1::2]
-    size = 1 << (len(data)).bit_length()
+    size = 1 << len(data).bit_length()
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((letters.astype(np.uint64) + np.uint64(1)) * _powers(BASE, size)[:len(data)], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * _powers(pow(BASE, -1, 1 << 64), size)[start])
+    return start, end, mix((sums[end] - sums[start]) * _powers(pow(BASE, -1, 1 << 64), size)[start])
+
+
+def hash_words(texts: list[bytes], block: int = 1 << 19) -> Words:
+    """Find and hash the words of all texts; equal words have equal hashes everywhere.
+
+    Works through blocks of about ``block`` bytes, one text at least, to bound its memory.
+    """
+    data = b"\n".join([*texts, b""])
     bounds = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    parts, at = [], 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + block, "right")) - 1)
+        start, end, hashes = _hash_block(data[bounds[at]:bounds[to]])
+        parts.append((start + bounds[at], end + bounds[at], hashes))
+        at = to
+    start, end, hashes = (np.concatenate([p[i] for p in parts]) if parts else np.empty(0, t)
+                          for i, t in enumerate((np.int64, np.int64, np.uint64)))
     return Words(data, start, end, hashes, np.searchsorted(start, bounds))
 
 
