@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 # ASCII white space: space, tab, LF, VT, FF, CR.
 TOKEN_PATTERN = r"[^ \t\n\x0B\f\r]+"
 # Optional sign, digits with an optional point (at least one digit), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Dataset id inside a delivered file name such as landing/ds42/2026-03-01/chunk-1.dat
 DATASET_IN_FILE = r"landing/ds([0-9]+)"
 
@@ -90,12 +90,10 @@ def dataset_of_file(file_name: Column) -> Column:
 def plain_decimal(x: Column, digits: int = 4) -> Column:
     """Render ``x`` rounded half away from zero with exactly ``digits`` decimals.
 
-    Goes through a decimal cast, so no exponent is ever written, and negative
-    zero is written as zero.
+    Rounds once, never writes an exponent, and writes negative zero as zero.
     """
-    dec = F.round(x.try_cast(f"decimal(38,{digits + 6})"), digits).try_cast(f"decimal(38,{digits})")
-    text = dec.cast("string")
-    return F.when(dec == 0, F.lit("0." + "0" * digits)).otherwise(text)
+    text = F.format_string(f"%.{digits}f", x)
+    return F.when(text == "-0." + "0" * digits, F.lit("0." + "0" * digits)).otherwise(text)
 
 
 def round_trip_text(x: Column) -> Column:

@@ -136,7 +136,7 @@ def dimension_profile(rows: DataFrame) -> DataFrame:
                     "min", "max", "mean", "sd"))
 
 
-def approx_distinct_points(rows: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_points(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact usable-row count and estimated distinct coordinate tuples per dataset."""
     usable = rows.where(all_finite())
     return (usable.groupBy("dataset_id")

@@ -32,8 +32,7 @@ SCALED = ["s1", "s2", "s3", "s4", "s5", "s6"]
 
 def local_copy(df: DataFrame) -> DataFrame:
     """Materialise a model-sized result as a local DataFrame (cuts its lineage)."""
-    pdf = df.toPandas()
-    return df.sparkSession.createDataFrame(pdf, df.schema)
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
 @dataclass

@@ -357,23 +357,29 @@ def cluster_with_dataset_settings(spark: SparkSession, folder: str) -> DataFrame
 
 def local_settings(df: DataFrame) -> DataFrame:
     """A per-dataset settings table as a local DataFrame (one row per dataset)."""
-    return df.sparkSession.createDataFrame(df.toPandas(), df.schema)
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
 def sampled_kmeans(spark: SparkSession, folder: str, fraction: float = 0.2,
                    k: int = 6) -> DataFrame:
     """Fit raw k-means per dataset on a hash sample, then label every current point.
 
-    The sample keeps every point of a dataset under 1,000 points and a
-    deterministic ``fraction`` (at least 10%) of larger ones.
+    The sample keeps every point of a dataset under 1,000 points.  Of larger
+    ones it keeps a deterministic ``fraction`` (at least 10%), and further
+    points by their share of the squared distances from the mean: rare far
+    readings decide the cost, so a plain sample must not miss them.
     """
     pm = point_models(spark, folder)
     try:
-        sizes = pm.points.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n"))
+        sizes = pm.points.groupBy(*GROUP).agg(
+            F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(f"_m{c}") for c in COORDS],
+            sum(F.var_pop(c) for c in COORDS).alias("_v"))
+        share = sum((F.col(c) - F.col(f"_m{c}")) ** 2 for c in COORDS) / F.col("_v")
+        far = F.when(F.col("_v") > 0, share * fraction).otherwise(0.0)
         u = (F.pmod(F.xxhash64("point_id", F.lit(17)), F.lit(1 << 30)).cast("double")
              / F.lit(float(1 << 30)))
-        keep_frac = F.when(F.col("_n") < 1000, F.lit(1.0)).otherwise(F.lit(max(fraction, 0.1)))
-        sample = (SC.join_small(pm.points, sizes, GROUP, pm.n_groups(), 1)
+        keep_frac = F.when(F.col("_n") < 1000, F.lit(1.0)).otherwise(F.lit(max(fraction, 0.1)) + far)
+        sample = (SC.join_small(pm.points, sizes, GROUP, pm.n_groups(), 8)
                   .where(u < keep_frac).select(*GROUP, *KEY, *COORDS))
         fit = KM.fit(sample, GROUP, COORDS, k, order_cols=KEY, restarts=pm.restarts)
         labelled = fit.assign(pm.points)
