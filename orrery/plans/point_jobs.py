@@ -360,7 +360,7 @@ def local_settings(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
-def sampled_kmeans(spark: SparkSession, folder: str, fraction: float = 0.2,
+def sampled_kmeans(spark: SparkSession, folder: str, fraction: float = 0.4,
                    k: int = 6) -> DataFrame:
     """Fit raw k-means per dataset on a hash sample, then label every current point.
 
