@@ -92,7 +92,7 @@ def _locate(words: Words, ids: np.ndarray, size: int, phrases: np.ndarray, owner
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, more: tuple[str, ...] = (),
-                             layout: bool = False, shard_bytes: int = 8 << 20) -> DataFrame:
+                             layout: bool = False, shard_bytes: int = 4 << 20) -> DataFrame:
     """Remove every word covered by ``window`` words in a row that an earlier document holds too.
 
     Earlier means a smaller doc_id.  Windows are judged on the texts as they came.  Returns
