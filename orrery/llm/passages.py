@@ -13,10 +13,11 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orrery.llm.common import in_slices, saved, table
+from orrery.llm.common import in_slices, table
 from orrery.llm.words import Words, hash_words, window_hashes
 
 #: Words of the short runs that stand for the windows around them.
@@ -105,13 +106,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, more: tuple[str,
                        F.struct(F.lit(0).alias("-"), *more).alias("more"))
     volume = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(1, -(-volume // shard_bytes))
-    shard = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(shards))
-    named = rows.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        shard.alias("shard"), "doc_id", "text")
+    # Both grouped steps below read these rows as they are, so that Spark shuffles the texts once.
+    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(shards)))
+    named = dealt.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("shard", "text")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 2 << 20):
-            _, text, found = _windows(hash_words(_texts(batch.column(2))), window)
+            _, text, found = _windows(hash_words(_texts(batch.column(1))), window)
             order = np.lexsort((found, text))
             text, found = text[order], found[order]
             new = np.r_[True, (found[1:] != found[:-1]) | (text[1:] != text[:-1])][:len(found)]
@@ -125,6 +126,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, more: tuple[str,
     def candidates(texts: pa.Table, marks: pa.Table) -> pa.Table:
         """Windows with a recurring anchor, with the smallest document of the shard and the span to its largest."""
         found = []
+        texts = texts.filter(pc.and_(pc.is_valid(texts.column("doc_id")), pc.is_valid(texts.column("text"))))
         wanted = marks.column("anchor").to_numpy()
         for batch in in_slices(texts.to_batches() if len(wanted) else [], 4 << 20):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
@@ -142,10 +144,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, more: tuple[str,
         return pa.table({"shard": np.full(len(first), number, np.int64), "phrase": hashes[first],
                          "low": ids[first], "span": ids[last] - ids[first]})
 
-    held = saved(named.groupBy("shard").cogroup(near.groupBy("shard")).applyInArrow(
-        candidates, "shard long, phrase long, low long, span long"), "passages")
-    owners = held.groupBy("phrase").agg(F.min("low").alias("owner"))
-    confirmed = (held.join(owners, "phrase").filter("owner < low + span")
+    held = dealt.groupBy("shard").cogroup(near.groupBy("shard")).applyInArrow(
+        candidates, "shard long, phrase long, low long, span long")
+    # In the order of their smallest document, the first shard of a phrase names its owner.
+    owner = F.first("low").over(Window.partitionBy("phrase").orderBy("low"))
+    confirmed = (held.withColumn("owner", owner).filter("owner < low + span")
                  .select("shard", "phrase", "owner"))
 
     def remove(texts: pa.Table, marks: pa.Table) -> pa.Table:
@@ -169,8 +172,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, more: tuple[str,
 
     schema = rows.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"),
                          F.lit("").alias("kept"), "more").schema
-    cleaned = (rows.withColumn("shard", shard).groupBy("shard").cogroup(confirmed.groupBy("shard"))
-               .applyInArrow(remove, schema))
+    cleaned = dealt.groupBy("shard").cogroup(confirmed.groupBy("shard")).applyInArrow(remove, schema)
     return cleaned.select("doc_id", "n_words", "n_removed", "kept", *(f"more.{c}" for c in more))
 
 
