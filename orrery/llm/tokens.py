@@ -86,7 +86,7 @@ def _pieces(data: bytes) -> list[bytes]:
 class WordEncoder:
     """Encodes UTF-8 texts; ``most_words`` bounds the table of known words."""
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_words: int = 400_000):
         self.tokenizer = load_tokenizer(path)
         ranks = _byte_ranks(self.tokenizer)
         if ranks:
