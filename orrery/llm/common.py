@@ -44,6 +44,12 @@ def worker_state() -> dict:
     return module.__dict__.setdefault("state", {})
 
 
+def free_worker() -> None:
+    """Drop what tasks of earlier steps left in this Python worker, which outlives them."""
+    worker_state().clear()
+    pa.default_memory_pool().release_unused()
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], most_bytes: int = 8 << 20
               ) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of about ``most_bytes``, one row at least."""

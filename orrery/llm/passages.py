@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orrery.llm.common import in_slices, table
+from orrery.llm.common import free_worker, in_slices, table
 from orrery.llm.words import Words, hash_words, window_hashes
 
 #: Words of the short runs that stand for the windows around them.
@@ -111,6 +111,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, more: tuple[str,
     named = dealt.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("shard", "text")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for batch in in_slices(batches, 2 << 20):
             _, text, found = _windows(hash_words(_texts(batch.column(1))), window)
             order = np.lexsort((found, text))

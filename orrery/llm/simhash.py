@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orrery.llm.common import in_slices, saved, table, texts
+from orrery.llm.common import free_worker, in_slices, saved, table, texts
 from orrery.llm.components import connected_components
 
 UPPER = bytes(range(65, 91))
@@ -48,7 +48,8 @@ def simhash(text: str, shingle: int = 3) -> int:
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``doc_id`` and ``fp``, the fingerprint as a signed long, for every row of ``docs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        free_worker()
+        for batch in in_slices(batches, 2 << 20):
             prints = np.array([simhash(t, shingle) for t in batch.column(1).to_pylist()], np.uint64)
             yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))],
                                   names=["doc_id", "fp"])

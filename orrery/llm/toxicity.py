@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orrery.llm.common import in_slices, table, texts
+from orrery.llm.common import free_worker, in_slices, table, texts
 
 #: Look-alike letters, digits and signs, and the Latin letters that they stand for.
 LOOKS_LIKE = {"а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "х": "x", "у": "y", "і": "i", "ј": "j",
@@ -116,6 +116,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, most_texts: int = 16_000, mo
     sample = sample.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).persist()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         found, n = (Counter(), Counter()), [0, 0]
         for batch in batches:
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
@@ -196,7 +197,8 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, most_texts: int = 16_000, mo
 def score_texts(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) for every row of ``docs``; a null text counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        free_worker()
+        for batch in in_slices(batches, 2 << 20):
             scores = [lexicon.score(t) for t in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 
@@ -208,7 +210,8 @@ def without_toxic(docs: DataFrame, lexicon: Lexicon, least: float = 0.7) -> Data
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        free_worker()
+        for batch in in_slices(batches, 2 << 20):
             yield batch.filter(pa.array([lexicon.score(t or "") < least for t in batch.column(at).to_pylist()]))
 
     return docs.mapInArrow(run, docs.schema)
