@@ -1,28 +1,25 @@
 """Grouped Euclidean k-means: one independent clustering per group, fitted together.
 
-Each group (a dataset, or a dataset and a k) is clustered alone, but every
-step runs as one Spark job over all groups and all restarts at once:
-
-* seeding is k-means++ on the full data: each step draws one new centre per
-  group and restart with probability proportional to the squared distance
-  to the nearest chosen centre (an exponential race: the point with the
-  smallest ``-ln(u) / d2`` wins, one ``min_by`` aggregate per step).  A group
-  with fewer distinct points than k stops when every point is a centre, so
-  it gets one cluster per distinct point;
+Each group (a dataset) is clustered alone, for one k or several, but every step
+runs as one Spark job over all groups:
+
+* seeding draws a weighted sample of each group in a few rounds.  A point's
+  chance grows with its squared distance to the centres of the round before,
+  so rare far readings always take part; many k-means++ starts on the sample
+  give the next centres.  Groups of every size are treated alike;
 * each Lloyd step joins the points with a small table of current centres
   (broadcast when its checked size allows), labels every point and sums
   coordinates per label with partial aggregation before the shuffle;
-* a group and restart is finished when no point changes label between two
-  steps, so its centres are a fixed point: each is the mean of its members
-  and every member is nearest its own centre.  Finished groups leave the
-  join, so later steps read only unfinished groups;
-* an empty cluster takes the point farthest from its centre;
-* the restart with the lowest cost wins, and labels are renumbered by each
-  cluster's smallest id.
-
-Only centres and per-cluster sums (groups x restarts x k x d numbers) reach
-the Spark driver.  Points stay distributed; the steps reread one kept copy
-(persisted locally, a reliable checkpoint on a cluster).
+* a fit ends when every centre is the mean of its members, however many steps
+  that takes.  Mixing the last steps (Anderson acceleration) saves most of them;
+* while a fit has fewer than k clusters, the point farthest from all centres
+  becomes a new one.  A group with fewer distinct points than k ends with one
+  cluster per distinct point;
+* labels are numbered by each cluster's smallest id.
+
+Only centres and per-cluster sums (groups x k x d numbers) reach the Spark
+driver.  Points stay distributed; the steps reread one kept copy (persisted
+locally, a reliable checkpoint on a cluster).
 """
 
 from __future__ import annotations
@@ -36,9 +33,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
-from orrery.operators.local_kmeans import best_starts
+from orrery.operators.local_kmeans import Path, best_start, cluster_masses
 from orrery.session import keep_for_reuse
 
 LOG = logging.getLogger(__name__)
@@ -46,6 +42,9 @@ LOG = logging.getLogger(__name__)
 TIE_TOLERANCE = 1e-9
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _U53 = 2 ** 53
+#: Points that a seeding round draws for each fit, about, and the rounds.
+SEED_ROWS = 5_000
+SEED_ROUNDS = 2
 
 
 def feature_names(d: int) -> list[str]:
@@ -113,7 +112,7 @@ class KMeansFit:
 
     ``centers``: group columns, ``cluster``, ``n_points``, ``min_id`` and one
     column per feature.  ``summary``: group columns, ``k``, ``n_points``,
-    ``n_clusters``, ``cost``, ``restart``, ``iterations``, ``converged``.
+    ``n_clusters``, ``cost``, ``iterations``.
     """
 
     group_cols: list[str]
@@ -183,11 +182,10 @@ class KMeansFit:
         fields = list(self.group_schema.fields) + k_field + [
             T.StructField("n_points", T.LongType()),
             T.StructField("n_clusters", T.IntegerType()), T.StructField("cost", T.DoubleType()),
-            T.StructField("restart", T.IntegerType()), T.StructField("iterations", T.IntegerType()),
-            T.StructField("converged", T.BooleanType())]
+            T.StructField("iterations", T.IntegerType())]
         pdf = self.summary[[f.name for f in fields]].copy()
         for c, t in [("n_points", "int64"), ("n_clusters", "int32"),
-                     ("restart", "int32"), ("iterations", "int32")] + (
+                     ("iterations", "int32")] + (
                          [] if "k" in self.group_cols else [("k", "int32")]):
             pdf[c] = pdf[c].astype(t)
         return spark.createDataFrame(pdf, T.StructType(fields))
@@ -200,35 +198,32 @@ class KMeansFit:
                          merged.drop(columns=["new"]), self.summary, self.kmax)
 
 
-def fit(points: DataFrame, group_cols: list[str], features: list[str], k: int | str,
-        order_cols: list[str] | None = None, restarts: int = 3, max_iter: int = 100,
-        seed: int = 42) -> KMeansFit:
+def fit(points: DataFrame, group_cols: list[str], features: list[str], k: int | str | list[int],
+        order_cols: list[str] | None = None, weight: str | None = None, seed: int = 42) -> KMeansFit:
     """Fit k-means separately for every group of ``points``.
 
-    ``k`` is a number, or the name of a column holding each group's k.
-    ``order_cols`` name a unique row key; clusters are then numbered by their
-    smallest key.  Without it the cluster numbering is left to the caller
-    (see :meth:`KMeansFit.relabel`).
+    ``k`` is a number, the name of a column holding each group's k, or a list of
+    numbers: then every group is fitted once for each, and the fit has ``k`` as
+    a further group column.  ``order_cols`` name a unique row key; clusters are
+    then numbered by their smallest key.  Without it the cluster numbering is
+    left to the caller (see :meth:`KMeansFit.relabel`).  ``weight`` names a column
+    with the number of points that a row stands for.  Rows with a null group are left out.
     """
-    spark = points.sparkSession
-    d = len(features)
-    fnames = feature_names(d)
+    fnames = feature_names(len(features))
     by_name = {f.name: f.dataType for f in points.schema.fields}
     if order_cols and len(order_cols) == 1 and isinstance(by_name[order_cols[0]], T.LongType):
-        id_expr = F.col(order_cols[0])
-        order_expr = F.col(order_cols[0])
+        id_expr = order_expr = F.col(order_cols[0])
     else:
         id_expr = F.xxhash64(*[F.col(c) for c in (order_cols or features)])
         order_expr = F.struct(*[F.col(c) for c in order_cols]) if order_cols else F.lit(None)
-    k_expr = F.col(k) if isinstance(k, str) else F.lit(int(k))
-    base = points.select(
+    base = points.dropna(subset=group_cols).select(
         *group_cols, id_expr.cast("long").alias("_id"), order_expr.alias("_o"),
-        k_expr.cast("int").alias("_k"),
+        (F.col(k) if isinstance(k, str) else F.lit(None)).cast("int").alias("_kc"),
+        (F.col(weight) if weight else F.lit(1.0)).cast("double").alias("_w"),
         *[F.col(f).cast("double").alias(n) for f, n in zip(features, fnames)])
     base = keep_for_reuse(_spread(base))
     try:
-        return _fit(spark, base, group_cols, features, fnames, restarts, max_iter, seed,
-                    has_id=bool(order_cols))
+        return _fit(base, group_cols, features, fnames, k, seed, has_id=bool(order_cols))
     finally:
         base.unpersist()
 
@@ -246,155 +241,152 @@ def _spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def _group_schema(base: DataFrame, group_cols: list[str]) -> T.StructType:
+def _key(row, group_cols: list[str]) -> tuple:
+    return (*(row[g] for g in group_cols), row["_k"])
+
+
+def _with_centres(base: DataFrame, group_cols: list[str], fnames: list[str],
+                  centres: dict[tuple, np.ndarray], cost: dict[tuple, float] | None = None) -> tuple[DataFrame, list[Column]]:
+    """The points joined with the centres of each fit of their group, and the squared distances to them.
+
+    A key of ``centres`` is a group and its k, so one stored copy of the points serves every k.
+    """
+    d, width = len(fnames), max(map(len, centres.values()))
+    names = [c for j in range(width) for c in _center_cols("c", j, d)]
+    rows = []
+    for key, cs in centres.items():
+        values = [float(v) for v in cs.ravel()]
+        rows.append((*key, float(cost[key]) if cost else None, *values, *[None] * (len(names) - len(values))))
     by_name = {f.name: f for f in base.schema.fields}
-    return T.StructType([T.StructField(g, by_name[g].dataType) for g in group_cols])
-
-
-def _key(row, group_cols) -> tuple:
-    return tuple(row[g] for g in group_cols)
-
-
-def _fit(spark, base, group_cols, features, fnames, restarts, max_iter, seed, has_id):
-    d = len(fnames)
-    gschema = _group_schema(base, group_cols)
-    info = base.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"),
-                                         F.max("_k").alias("k")).collect()
-    groups = {_key(r, group_cols): {"n": r["n"], "k": int(r["k"])} for r in info}
-    if not groups:
-        return KMeansFit(group_cols, features, gschema,
-                         pd.DataFrame(columns=[*group_cols, "cluster", "n_points", "min_id", *features]),
-                         pd.DataFrame(columns=[*group_cols, "k", "n_points", "n_clusters", "cost",
-                                               "restart", "iterations", "converged"]), 0)
-    kmax = max(g["k"] for g in groups.values())
-    xs = [F.col(n) for n in fnames]
-    point = F.struct(*xs)
-
-    def state_frame(state: dict[tuple, list[np.ndarray]], width: int,
-                    prev: dict[tuple, list[np.ndarray]] | None = None) -> tuple[DataFrame, int]:
-        cols = {g: [] for g in group_cols}
-        cols["_r"] = []
-        for j in range(width):
-            for c in _center_cols("c", j, d):
-                cols[c] = []
-            if prev is not None:
-                for c in _center_cols("p", j, d):
-                    cols[c] = []
-        for (key, r), cs in state.items():
-            for g, v in zip(group_cols, key):
-                cols[g].append(v)
-            cols["_r"].append(r)
-            for j in range(width):
-                for t, c in enumerate(_center_cols("c", j, d)):
-                    cols[c].append(float(cs[j][t]) if j < len(cs) else None)
-                if prev is not None:
-                    ps = prev[(key, r)]
-                    for t, c in enumerate(_center_cols("p", j, d)):
-                        cols[c].append(float(ps[j][t]) if j < len(ps) else None)
-        fields = list(gschema.fields) + [T.StructField("_r", T.IntegerType())] + [
-            T.StructField(c, T.DoubleType()) for c in cols if c not in group_cols and c != "_r"]
-        pdf = pd.DataFrame(cols, columns=[f.name for f in fields])
-        pdf["_r"] = pdf["_r"].astype("int32")
-        return spark.createDataFrame(pdf, T.StructType(fields)), len(pdf)
+    schema = T.StructType([T.StructField(g, by_name[g].dataType) for g in group_cols]
+                          + [T.StructField("_k", T.IntegerType()), T.StructField("_total", T.DoubleType())]
+                          + [T.StructField(c, T.DoubleType()) for c in names])
+    joined = _join_small(base, base.sparkSession.createDataFrame(rows, schema), group_cols, len(rows), len(names) + 2)
+    return joined, [squared_distance(fnames, _center_cols("c", j, d)) for j in range(width)]
+
+
+def _fit(base, group_cols, features, fnames, k, seed, has_id) -> KMeansFit:
+    by_name = {f.name: f for f in base.schema.fields}
+    gschema = T.StructType([T.StructField(g, by_name[g].dataType) for g in group_cols])
+    info = base.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_w").alias("mass"), F.max("_kc").alias("kc"),
+        *[(F.sum(F.col("_w") * F.col(f)) / F.sum("_w")).alias(f) for f in fnames],
+        sum(F.var_pop(f) for f in fnames).alias("spread")).collect()
+    sizes, mass, cost, centres = {}, {}, {}, {}
+    for r in info:
+        for each in k if isinstance(k, list) else [r["kc"] if isinstance(k, str) else k]:
+            key = (*(r[g] for g in group_cols), int(each))
+            sizes[key], mass[key], cost[key] = r["n"], [r["mass"]], r["spread"] * r["mass"]
+            centres[key] = np.array([[r[f] for f in fnames]])
+    out_groups = [*group_cols, "k"] if isinstance(k, list) else group_cols
+    if isinstance(k, list):
+        gschema = T.StructType([*gschema.fields, T.StructField("k", T.IntegerType())])
+    for turn in range(SEED_ROUNDS if centres else 0):
+        _seed(base, group_cols, fnames, centres, cost, mass, seed + turn)
+    found = _settle(base, group_cols, fnames, centres) if centres else {}
+
+    centre_rows, summary_rows = [], []
+    for key, res in found.items():
+        group = dict(zip(out_groups, key))
+        labels = sorted(res["rows"], key=lambda r: (r["min_id"], r["_l"])) if has_id else res["rows"]
+        for new, r in enumerate(labels):
+            centre_rows.append({**group, "cluster": new, "n_points": int(r["n"]), "min_id": r["min_id"],
+                                **dict(zip(features, map(float, res["centres"][r["_l"]])))})
+        summary_rows.append({**group, "k": key[-1], "n_points": sizes[key], "n_clusters": len(labels),
+                             "cost": res["cost"], "iterations": res["iterations"]})
+    centers = pd.DataFrame(centre_rows, columns=[*out_groups, "cluster", "n_points", "min_id", *features])
+    summary = pd.DataFrame(summary_rows, columns=list(dict.fromkeys(
+        [*out_groups, "k", "n_points", "n_clusters", "cost", "iterations"])))
+    return KMeansFit(out_groups, features, gschema, centers, summary,
+                     int(centers.groupby(out_groups).size().max()) if len(centers) else 0)
+
+
+def _seed(base: DataFrame, group_cols: list[str], fnames: list[str], centres: dict, cost: dict,
+          mass: dict, seed: int) -> None:
+    """Replace the centres of every fit, their cost and sizes by better ones from a weighted sample.
+
+    Half the draws are dealt evenly to the given clusters, the other half to points by their
+    squared distance to the given centres; a drawn point then counts for as many points as its
+    chance was small.  Far points are therefore always drawn, and so are clusters of a few points.
+    ``mass`` has the size of each given cluster.
+    """
+    joined, dists = _with_centres(base, group_cols, fnames, centres, cost)
+    sizes = base.sparkSession.createDataFrame([(*key, m) for key, m in mass.items()], T.StructType([
+        *joined.select(*group_cols, "_k").schema.fields, T.StructField("_sizes", T.ArrayType(T.DoubleType()))]))
+    joined = _join_small(joined, sizes, [*group_cols, "_k"], len(mass), len(dists))
+    near = with_nearest(joined, dists, "_l", "_d2", keep=[*group_cols, "_k", "_id", "_w", "_total", "_sizes", *fnames])
+    share = (F.col("_w") / (F.get("_sizes", "_l") * F.size("_sizes"))
+             + F.when(F.col("_total") > 0, F.col("_w") * F.col("_d2") / F.col("_total")).otherwise(0.0))
+    drawn = (near.withColumn("_p", F.least(F.lit(1.0), share * (SEED_ROWS / 2)))
+             .where(_uniform(F.col("_id"), seed, 101) < F.col("_p"))
+             .select(*group_cols, "_k", (F.col("_w") / F.col("_p")).alias("_w"), *fnames))
+    schema = T.StructType([*drawn.select(*group_cols, "_k").schema.fields, T.StructField("_cost", T.DoubleType()),
+                           T.StructField("_size", T.DoubleType()), *[T.StructField(f, T.DoubleType()) for f in fnames]])
 
-    # Starting centres: many weighted k-means runs on a bounded sample per group.
-    centres = _sample_starts(base, group_cols, gschema, fnames, groups, restarts, seed)
-
-    # Lloyd steps until no label changes.
-    active = dict(centres)
-    prev = {kr: cs for kr, cs in active.items()}
-    finished: dict[tuple, dict] = {}
-    iteration = 0
-    while active and iteration < max_iter:
-        iteration += 1
-        started = time.time()
-        width = max(len(cs) for cs in active.values())
-        sf, n = state_frame(active, width, prev)
-        joined = _join_small(base, sf, group_cols, n, 2 * width * d)
-        cur = [squared_distance(fnames, _center_cols("c", j, d)) for j in range(width)]
-        old = [squared_distance(fnames, _center_cols("p", j, d)) for j in range(width)]
-        keep = [*group_cols, "_r", "_id", "_o", *fnames]
-        with_old = with_nearest(joined, old, "_lp", "_d2p", keep=keep + [
-            c for j in range(width) for c in _center_cols("c", j, d)], tag="p")
-        labelled = with_nearest(with_old, cur, "_l", "_d2", keep=keep + ["_lp"], tag="c")
-        labelled = labelled.select(*keep, "_l", "_d2", (F.col("_lp") != F.col("_l")).cast("long").alias("_ch"))
-        stats = (labelled.groupBy(*group_cols, "_r", "_l").agg(
-            F.count(F.lit(1)).alias("n"), *[F.sum(x).alias(f"s{t}") for t, x in enumerate(fnames)],
-            F.sum("_d2").alias("cost"), F.sum("_ch").alias("changed"),
-            F.min("_o").alias("min_id")).collect())
-        per: dict[tuple, list] = {}
-        for r in stats:
-            per.setdefault((_key(r, group_cols), r["_r"]), []).append(r)
-        new_active = {}
-        new_prev = {}
-        need_far: dict[tuple, tuple] = {}
-        for kr, cs in active.items():
-            rs = per.get(kr, [])
-            by_label = {r["_l"]: r for r in rs}
-            changed = sum(r["changed"] for r in rs)
-            empty = [j for j in range(len(cs)) if j not in by_label]
-            nxt_means = {j: np.array([r[f"s{t}"] for t in range(d)], dtype=float) / r["n"]
-                         for j, r in by_label.items()}
-            scale = max(1.0, max(float(np.max(np.abs(c))) for c in cs))
-            still = all(float(np.max(np.abs(nxt_means[j] - cs[j]))) <= 1e-12 * scale
-                        for j in nxt_means)
-            if not empty and ((iteration > 1 and changed == 0) or still):
-                finished[kr] = {
-                    "centres": cs, "cost": float(sum(r["cost"] for r in rs)),
-                    "n": {j: by_label[j]["n"] for j in by_label},
-                    "min_id": {j: by_label[j]["min_id"] for j in by_label},
-                    "iterations": iteration, "converged": True}
-                continue
-            nxt = [None] * len(cs)
-            for j, r in by_label.items():
-                nxt[j] = np.array([r[f"s{t}"] for t in range(d)], dtype=float) / r["n"]
-            if empty:
-                need_far[kr] = (empty, nxt)
-            new_active[kr] = nxt
-            new_prev[kr] = cs
-            if iteration == max_iter:
-                finished[kr] = {
-                    "centres": cs, "cost": float(sum(r["cost"] for r in rs)),
-                    "n": {j: by_label[j]["n"] for j in by_label},
-                    "min_id": {j: by_label[j]["min_id"] for j in by_label},
-                    "iterations": iteration, "converged": False}
-        new_active, new_prev = _prune(new_active, new_prev, per, finished,
-                                      by_ratio=iteration >= PRUNE_AFTER)
-        LOG.info("lloyd step %d: %d open fits, %d label changes, %.2fs", iteration, len(active),
-                 sum(r["changed"] for r in stats), time.time() - started)
-        if need_far:
-            _refill_empty(joined, group_cols, fnames, width, need_far)
-        active, prev = new_active, new_prev
-        if iteration == max_iter:
-            break
-
-    # Best restart per group, then canonical labels.
-    centre_rows = []
-    summary_rows = []
-    for key, g in groups.items():
-        options = [(finished[(key, r)]["cost"], r) for r in range(restarts) if (key, r) in finished]
-        if not options:
-            continue
-        _, best_r = min(options)
-        res = finished[(key, best_r)]
-        labels = sorted(res["n"].keys(), key=lambda j: (res["min_id"][j], j)) if has_id \
-            else sorted(res["n"].keys())
-        for new, j in enumerate(labels):
-            row = dict(zip(group_cols, key))
-            row.update({"cluster": new, "n_points": int(res["n"][j]), "min_id": res["min_id"][j]})
-            row.update({f: float(res["centres"][j][t]) for t, f in enumerate(features)})
-            centre_rows.append(row)
-        srow = dict(zip(group_cols, key))
-        srow.update({"k": g["k"], "n_points": g["n"], "n_clusters": len(labels),
-                     "cost": res["cost"], "restart": best_r, "iterations": res["iterations"],
-                     "converged": res["converged"]})
-        summary_rows.append(srow)
-    centers = pd.DataFrame(centre_rows, columns=[*group_cols, "cluster", "n_points", "min_id", *features])
-    summary_cols = list(dict.fromkeys([*group_cols, "k", "n_points", "n_clusters", "cost",
-                                       "restart", "iterations", "converged"]))
-    summary = pd.DataFrame(summary_rows, columns=summary_cols)
-    return KMeansFit(group_cols, features, gschema, centers, summary,
-                     int(centers.groupby(group_cols).size().max()) if len(centers) else 0)
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(fnames)
+        x, w = pdf[fnames].to_numpy(float), pdf["_w"].to_numpy(float)
+        best, least = best_start(x, w, int(pdf["_k"].iloc[0]), seed)
+        out = pd.DataFrame(best, columns=fnames).assign(_cost=least, _size=cluster_masses(x, w, best))
+        for c in [*group_cols, "_k"]:
+            out[c] = pdf[c].iloc[0]
+        return out[schema.names]
+
+    better: dict[tuple, list] = {}
+    for r in drawn.groupBy(*group_cols, "_k").applyInPandas(solve, schema).collect():
+        better.setdefault(_key(r, group_cols), []).append(r)
+    # A draw can only miss a group whose points all lie on its centre.
+    for key, rows in better.items():
+        centres[key] = np.array([[r[f] for f in fnames] for r in rows])
+        mass[key], cost[key] = [r["_size"] for r in rows], rows[0]["_cost"]
+
+
+def _settle(base: DataFrame, group_cols: list[str], fnames: list[str], centres: dict) -> dict:
+    """Lloyd steps over all points until every centre is the mean of its members."""
+    found, paths, step = {}, {key: Path() for key in centres}, 0
+    xs = [F.sum(F.col("_w") * F.col(f)).alias(f) for f in fnames]
+    while centres:
+        step, started = step + 1, time.time()
+        joined, dists = _with_centres(base, group_cols, fnames, centres)
+        keep = [*group_cols, "_k", "_o", "_w", *fnames]
+        stats = (with_nearest(joined, dists, "_l", "_d2", keep=keep).groupBy(*group_cols, "_k", "_l")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("_w").alias("mass"), *xs,
+                      F.sum(F.col("_w") * F.col("_d2")).alias("cost"), F.min("_o").alias("min_id")).collect())
+        rows_of: dict[tuple, list] = {}
+        for r in sorted(stats, key=lambda r: r["_l"]):
+            rows_of.setdefault(_key(r, group_cols), []).append(r)
+        after, short = {}, {}
+        for key, cs in centres.items():
+            rows = rows_of[key]
+            means = np.array([[r[f] / r["mass"] for f in fnames] for r in rows])
+            cost = float(sum(r["cost"] for r in rows))
+            if paths[key].worse(len(rows) < len(cs), cost):
+                after[key] = paths[key].back()
+            elif len(rows) < key[-1] and cost > 0 and not paths[key].full:
+                short[key] = means
+            elif len(rows) == len(cs) and np.abs(means - cs).max() <= 1e-12 * max(1.0, np.abs(cs).max()):
+                found[key] = {"rows": rows, "centres": cs, "cost": cost, "iterations": step}
+            else:
+                after[key] = paths[key].next(cs[[r["_l"] for r in rows]], means, cost)
+        if short:
+            far = _farthest(base, group_cols, fnames, short)
+            for key, means in short.items():
+                paths[key] = Path(full=key not in far)
+                after[key] = np.vstack([means, far[key]]) if key in far else means
+        LOG.info("lloyd step %d: %d open fits, %.2fs", step, len(centres), time.time() - started)
+        centres = after
+    return found
+
+
+def _farthest(base: DataFrame, group_cols: list[str], fnames: list[str], centres: dict) -> dict:
+    """The point farthest from the centres of each fit, if any point lies off them."""
+    joined, dists = _with_centres(base, group_cols, fnames, centres)
+    near = F.least(*dists) if len(dists) > 1 else dists[0]
+    # A mean of equal values may miss them by a rounding error.
+    size = F.expr(" + ".join(f"{f} * {f}" for f in fnames))
+    rows = (joined.withColumn("_d2", near).where(F.col("_d2") > size * 1e-26).groupBy(*group_cols, "_k")
+            .agg(F.max_by(F.struct(*fnames), F.struct("_d2", "_id")).alias("far")).collect())
+    return {_key(r, group_cols): np.array([list(r["far"])]) for r in rows}
 
 
 def total_sum_of_squares(points: DataFrame, group_cols: list[str], features: list[str]) -> DataFrame:
@@ -403,142 +395,3 @@ def total_sum_of_squares(points: DataFrame, group_cols: list[str], features: lis
     out = points.groupBy(*group_cols).agg(*aggs)
     tss = sum(F.coalesce(F.col(f"_v{t}"), F.lit(0.0)) for t in range(len(features))) * (F.col("_n") - 1)
     return out.select(*group_cols, tss.alias("tss"))
-
-
-# Seeding sample per group: at most SAMPLE_CELLS numbers (rows x dims), at
-# least MIN_SAMPLE_ROWS rows; local fits per group shrink so that rows x runs
-# stays near RUN_BUDGET.
-SAMPLE_CELLS = 1_000_000
-MIN_SAMPLE_ROWS = 20_000
-LOCAL_RUNS = 24
-MIN_LOCAL_RUNS = 4
-RUN_BUDGET = 240_000
-# After PRUNE_AFTER Lloyd steps only the cheapest open restart of a group goes on.
-PRUNE_AFTER = 3
-
-
-def _sample_starts(base: DataFrame, group_cols: list[str], gschema: T.StructType,
-                   fnames: list[str], groups: dict, restarts: int, seed: int,
-                   sample_rows: int | None = None, local_runs: int = LOCAL_RUNS) -> dict:
-    """Choose ``restarts`` starting centre sets per group.
-
-    Each group contributes a uniform hash sample of about ``sample_rows``
-    rows (all rows when it is smaller), weighted by the sampling rate, plus
-    its rows farthest from the group mean (so rare extreme readings, such as
-    values in the wrong unit, always take part).  One grouped pandas step
-    runs ``local_runs`` weighted k-means++ and Lloyd fits per group on that
-    bounded sample and keeps the best distinct results.
-    """
-    spark = base.sparkSession
-    d = len(fnames)
-    if sample_rows is None:
-        sample_rows = max(MIN_SAMPLE_ROWS, SAMPLE_CELLS // max(d, 1))
-    kmax = max(g["k"] for g in groups.values())
-    n_far = 4 * kmax
-    info_rows = []
-    for key, g in groups.items():
-        info_rows.append((*key, float(min(1.0, sample_rows / max(g["n"], 1))), int(g["k"])))
-    info_schema = T.StructType(list(gschema.fields) + [
-        T.StructField("_frac", T.DoubleType()), T.StructField("_kg", T.IntegerType())])
-    info = spark.createDataFrame(info_rows, info_schema)
-    with_info = _join_small(base, info, group_cols, len(info_rows), 2)
-    u = _uniform(F.col("_id"), seed, 101)
-    sampled = (with_info.where(u < F.col("_frac"))
-               .select(*group_cols, *fnames, (F.lit(1.0) / F.col("_frac")).alias("_w"), "_kg"))
-    d2m = squared_distance(fnames, [f"_m{t}" for t in range(d)])
-    rank = F.row_number().over(
-        Window.partitionBy(*group_cols).orderBy(F.col("_d2m").desc(), F.col("_id")))
-    sample = sampled
-    if any(row[-2] < 1.0 for row in info_rows):
-        means = base.groupBy(*group_cols).agg(*[F.avg(f).alias(f"_m{t}") for t, f in enumerate(fnames)])
-        far = (_join_small(with_info.where(u >= F.col("_frac")), means, group_cols,
-                           len(info_rows), d)
-               .withColumn("_d2m", d2m).withColumn("_rk", rank).where(F.col("_rk") <= n_far)
-               .select(*group_cols, *fnames, F.lit(1.0).alias("_w"), "_kg"))
-        sample = sampled.unionByName(far)
-    out_schema = T.StructType(list(gschema.fields) + [
-        T.StructField("_r", T.IntegerType()), T.StructField("_j", T.IntegerType())] + [
-        T.StructField(f, T.DoubleType()) for f in fnames])
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[fnames].to_numpy(dtype=float)
-        w = pdf["_w"].to_numpy(dtype=float)
-        order = np.lexsort(x.T[::-1])
-        x, w = x[order], w[order]
-        k = int(pdf["_kg"].iloc[0])
-        runs = max(MIN_LOCAL_RUNS, min(local_runs, RUN_BUDGET // max(len(x), 1)))
-        starts = best_starts(x, w, k, runs, restarts, seed)
-        rows = []
-        for r, cs in enumerate(starts):
-            for j, c in enumerate(cs):
-                rows.append([*[pdf[g].iloc[0] for g in group_cols], r, j, *[float(v) for v in c]])
-        return pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
-
-    seeds = sample.groupBy(*group_cols).applyInPandas(solve, out_schema).collect()
-    centres: dict[tuple, list[np.ndarray]] = {}
-    for row in sorted(seeds, key=lambda r: (r["_r"], r["_j"])):
-        centres.setdefault((_key(row, group_cols), row["_r"]), []).append(
-            np.array([row[f] for f in fnames], dtype=float))
-    return centres
-
-
-def _refill_empty(joined: DataFrame, group_cols: list[str], fnames: list[str], width: int,
-                  need: dict) -> None:
-    """Give each empty cluster one of the points farthest from their centres.
-
-    Runs only when a Lloyd step leaves a cluster empty: one top-m pass over
-    the points joined with the current centres (m = number of empty
-    clusters, partial top-k per partition before the shuffle).  Only points
-    at a positive distance qualify; an empty centre with none left is
-    removed.
-    """
-    d = len(fnames)
-    m = max(len(empty) for empty, _ in need.values())
-    dists = [squared_distance(fnames, _center_cols("c", j, d)) for j in range(width)]
-    nearest = F.least(*dists) if width > 1 else dists[0]
-    rank = F.row_number().over(
-        Window.partitionBy(*group_cols, "_r").orderBy(F.col("_d2").desc(), F.col("_id")))
-    far = (joined.select(*group_cols, "_r", "_id", *fnames, nearest.alias("_d2"))
-           .where(F.col("_d2") > 0).withColumn("_rk", rank).where(F.col("_rk") <= m)
-           .select(*group_cols, "_r", "_rk", *fnames).collect())
-    by_kr: dict[tuple, list] = {}
-    for row in sorted(far, key=lambda r: r["_rk"]):
-        by_kr.setdefault((_key(row, group_cols), row["_r"]), []).append(row)
-    for kr, (empty, nxt) in need.items():
-        rows = by_kr.get(kr, [])
-        for j, row in zip(empty, rows):
-            nxt[j] = np.array([row[f] for f in fnames], dtype=float)
-        # No point lies away from the centres: the group has fewer distinct
-        # points than centres, so the unfilled ones are dropped.
-        for j in sorted(empty[len(rows):], reverse=True):
-            del nxt[j]
-
-
-def _prune(active: dict, prev: dict, per: dict, finished: dict,
-           by_ratio: bool = True) -> tuple[dict, dict]:
-    """Stop restarts that are very unlikely to end with the lowest cost.
-
-    A restart stops when a finished restart of its group already costs no
-    more than it does, or (``by_ratio``, after ``PRUNE_AFTER`` steps) when it
-    is not the cheapest open restart of its group: by then each restart
-    has settled into its basin, and later steps change costs very little.
-    """
-    cost = {kr: float(sum(r["cost"] for r in rows)) for kr, rows in per.items()}
-    for kr, res in finished.items():
-        cost[kr] = res["cost"]
-    best: dict = {}
-    for (key, r), c in cost.items():
-        best[key] = min(best.get(key, float("inf")), c)
-    done_best: dict = {}
-    for (key, r), res in finished.items():
-        done_best[key] = min(done_best.get(key, float("inf")), res["cost"])
-    keep = {}
-    for kr, cs in active.items():
-        c = cost.get(kr)
-        if c is None:
-            keep[kr] = cs
-        elif kr[0] in done_best and c >= done_best[kr[0]]:
-            continue
-        elif not by_ratio or c <= best[kr[0]]:
-            keep[kr] = cs
-    return keep, {kr: prev[kr] for kr in keep}

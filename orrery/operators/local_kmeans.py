@@ -1,17 +1,13 @@
-"""Weighted k-means on one bounded in-memory sample (NumPy).
+"""Small NumPy parts of k-means: starting centres from a weighted sample, and faster Lloyd steps.
 
-Used only to choose starting centres: each group's sample holds at most a
-fixed number of rows, whatever the size of the group, and the chosen centres
-are then refined by Lloyd steps over the full data in Spark.
+The sample of a group has about the same size whatever the size of the group;
+Lloyd steps over the full data in Spark then refine the chosen centres.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-LARGE_SAMPLE = 50_000
-
-
 def _sq_dists(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     x2 = np.einsum("ij,ij->i", x, x)[:, None]
     c2 = np.einsum("ij,ij->i", centres, centres)[None, :]
@@ -45,11 +41,11 @@ def plus_plus(x: np.ndarray, w: np.ndarray, k: int, rng: np.random.Generator) ->
 
 
 def lloyd(x: np.ndarray, w: np.ndarray, centres: np.ndarray,
-          max_iter: int = 300) -> tuple[np.ndarray, float]:
+          ) -> tuple[np.ndarray, float]:
     """Weighted Lloyd steps to a fixed point; empty clusters take the farthest point."""
     centres = centres.copy()
     labels = None
-    for _ in range(max_iter):
+    while True:
         d2 = _sq_dists(x, centres)
         new_labels = d2.argmin(axis=1)
         if labels is not None and np.array_equal(new_labels, labels):
@@ -78,26 +74,46 @@ def lloyd(x: np.ndarray, w: np.ndarray, centres: np.ndarray,
     return centres, float((w * d2.min(axis=1)).sum())
 
 
-def best_starts(x: np.ndarray, w: np.ndarray, k: int, n_init: int, keep: int,
-                seed: int) -> list[np.ndarray]:
-    """Run ``n_init`` seeded fits and return up to ``keep`` distinct best centre sets."""
+def best_start(x: np.ndarray, w: np.ndarray, k: int, seed: int, runs: int = 16) -> tuple[np.ndarray, float]:
+    """The cheapest of ``runs`` weighted k-means fits, each from its own k-means++ start."""
     rng = np.random.default_rng(seed)
-    results = []
-    # Large samples only seed the full-data steps that follow, so their
-    # local refinement is cut short.
-    steps = 300 if len(x) <= LARGE_SAMPLE else 40
-    for _ in range(n_init):
-        c0 = plus_plus(x, w, k, rng)
-        centres, cost = lloyd(x, w, c0, max_iter=steps)
-        results.append((cost, centres))
-    results.sort(key=lambda t: t[0])
-    chosen: list[np.ndarray] = []
-    seen: list[float] = []
-    for cost, centres in results:
-        if any(abs(cost - c) <= 1e-9 * max(abs(cost), 1.0) for c in seen):
-            continue
-        chosen.append(centres)
-        seen.append(cost)
-        if len(chosen) == keep:
-            break
-    return chosen
+    return min((lloyd(x, w, plus_plus(x, w, k, rng)) for _ in range(runs)), key=lambda fit: fit[1])
+
+
+def cluster_masses(x: np.ndarray, w: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The weight nearest to each centre, at least that of one row."""
+    return np.maximum(np.bincount(_sq_dists(x, centres).argmin(1), w, len(centres)), w.min())
+
+
+class Path:
+    """The last Lloyd steps of one fit, mixed to reach the fixed point sooner (Anderson acceleration).
+
+    If a mixed step costs more than the step before it, or empties a cluster, the fit goes back
+    to the plain means.  ``full`` marks a fit that has a centre on each of its distinct points.
+    """
+
+    def __init__(self, full: bool = False, depth: int = 5):
+        self.full, self.depth, self.cost = full, depth, np.inf
+        self.means, self.moves, self.mixed = [], [], False
+
+    def worse(self, emptied: bool, cost: float) -> bool:
+        return self.mixed and (emptied or cost > self.cost * (1 + 1e-12))
+
+    def back(self) -> np.ndarray:
+        means = self.means[-1]
+        self.means, self.moves, self.mixed = [], [], False
+        return means
+
+    def next(self, centres: np.ndarray, means: np.ndarray, cost: float) -> np.ndarray:
+        """The centres to try after ``centres``, whose members have these means."""
+        if self.means and self.means[-1].shape != means.shape:
+            self.means, self.moves = [], []
+        self.cost = min(self.cost, cost)
+        self.means = [*self.means[-self.depth:], means]
+        self.moves = [*self.moves[-self.depth:], means - centres]
+        self.mixed = len(self.means) > 1 and not np.allclose(means, self.means[-2], rtol=1e-12, atol=0)
+        if not self.mixed:
+            return means
+        turns = np.diff([m.ravel() for m in self.moves], axis=0)
+        share = np.linalg.lstsq(turns.T, self.moves[-1].ravel(), rcond=1e-10)[0]
+        return means - np.tensordot(share, np.diff(self.means, axis=0), 1)

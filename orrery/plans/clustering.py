@@ -48,7 +48,6 @@ class PointModels:
     group_cols: list[str] = field(default_factory=lambda: ["dataset_id"])
     key_cols: list[str] = field(default_factory=lambda: ["point_id"])
     coords: list[str] = field(default_factory=lambda: list(COORDS))
-    restarts: int = 4
     seed: int = 42
     _cache: dict = field(default_factory=dict)
 
@@ -113,8 +112,7 @@ class PointModels:
         key = ("raw", k)
         if key not in self._cache:
             self._cache[key] = KM.fit(self.points if points is None else points, self.group_cols,
-                                      self.coords, k, order_cols=self.key_cols,
-                                      restarts=self.restarts, seed=self.seed)
+                                      self.coords, k, order_cols=self.key_cols, seed=self.seed)
         return self._cache[key]
 
     def reduced_fit(self, k: int | str = 5, n: int = 3,
@@ -124,16 +122,14 @@ class PointModels:
         if key not in self._cache:
             proj = self.projected(n, per_group_n) if points is None else points
             self._cache[key] = KM.fit(proj, self.group_cols, [f"pc{c}" for c in range(1, n + 1)],
-                                      k, order_cols=self.key_cols,
-                                      restarts=self.restarts, seed=self.seed)
+                                      k, order_cols=self.key_cols, seed=self.seed)
         return self._cache[key]
 
     def scaled_fit(self, k: int = 5) -> KM.KMeansFit:
         key = ("scaled", k)
         if key not in self._cache:
             self._cache[key] = KM.fit(self.standardized(), self.group_cols, SCALED[:len(self.coords)],
-                                      k, order_cols=self.key_cols,
-                                      restarts=self.restarts, seed=self.seed)
+                                      k, order_cols=self.key_cols, seed=self.seed)
         return self._cache[key]
 
     # -- labelled tables ---------------------------------------------------

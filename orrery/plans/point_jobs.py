@@ -31,11 +31,11 @@ def current_points(spark: SparkSession, folder: str) -> DataFrame:
     return CUR.current_point_rows(TB.point_rows(spark, folder))
 
 
-def point_models(spark: SparkSession, folder: str, restarts: int = 3,
+def point_models(spark: SparkSession, folder: str,
                  extra: tuple[str, ...] = ()) -> PointModels:
     """Models over the current readings; ``extra`` columns ride along with each point."""
     cur = current_points(spark, folder).select(*GROUP, *KEY, *COORDS, *extra)
-    return PointModels(cur, restarts=restarts)
+    return PointModels(cur)
 
 
 def current_point_rows_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,8 +245,7 @@ def fit_kmeans_sizes(spark: SparkSession, folder: str, ks: list[int]) -> DataFra
     """Fit raw-space k-means per dataset for every k in ``ks`` in one batched fit."""
     pm = point_models(spark, folder)
     try:
-        per_k = pm.points.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
-        fit = KM.fit(per_k, [*GROUP, "k"], COORDS, "k", order_cols=KEY, restarts=pm.restarts)
+        fit = KM.fit(pm.points, GROUP, COORDS, ks, order_cols=KEY)
         return fit.summary_frame(spark).select(
             "dataset_id", F.col("k").cast("int").alias("k"), "n_points", "n_clusters", "cost")
     finally:
@@ -344,7 +343,7 @@ def cluster_with_dataset_settings(spark: SparkSession, folder: str) -> DataFrame
         proj = pm.projected(n_max, settings.select("dataset_id", "n_used"))
         proj = SC.join_small(proj, settings.select("dataset_id", "k_used"), GROUP, pm.n_groups(), 1)
         feats = [f"pc{c}" for c in range(1, n_max + 1)]
-        fit = KM.fit(proj, GROUP, feats, "k_used", order_cols=KEY, restarts=pm.restarts)
+        fit = KM.fit(proj, GROUP, feats, "k_used", order_cols=KEY)
         labelled = fit.assign(proj)
         run = RunFolder(spark, "cluster_with_dataset_settings")
         return run.save(labelled.select("dataset_id", "point_id", "cluster",
@@ -367,7 +366,8 @@ def sampled_kmeans(spark: SparkSession, folder: str, fraction: float = 0.4,
     The sample keeps every point of a dataset under 1,000 points.  Of larger
     ones it keeps a deterministic ``fraction`` (at least 10%), and further
     points by their share of the squared distances from the mean: rare far
-    readings decide the cost, so a plain sample must not miss them.
+    readings decide the cost, so a plain sample must not miss them.  Each point
+    then counts for as many as its chance to be kept was small.
     """
     pm = point_models(spark, folder)
     try:
@@ -380,8 +380,9 @@ def sampled_kmeans(spark: SparkSession, folder: str, fraction: float = 0.4,
              / F.lit(float(1 << 30)))
         keep_frac = F.when(F.col("_n") < 1000, F.lit(1.0)).otherwise(F.lit(max(fraction, 0.1)) + far)
         sample = (SC.join_small(pm.points, sizes, GROUP, pm.n_groups(), 8)
-                  .where(u < keep_frac).select(*GROUP, *KEY, *COORDS))
-        fit = KM.fit(sample, GROUP, COORDS, k, order_cols=KEY, restarts=pm.restarts)
+                  .where(u < keep_frac)
+                  .select(*GROUP, *KEY, *COORDS, (1 / F.least(keep_frac, F.lit(1.0))).alias("_weight")))
+        fit = KM.fit(sample, GROUP, COORDS, k, order_cols=KEY, weight="_weight")
         labelled = fit.assign(pm.points)
         # Number clusters by the smallest member over all points, not the sample.
         order = (labelled.groupBy(*GROUP, "cluster").agg(F.min("point_id").alias("m")).toPandas()
