@@ -41,7 +41,6 @@ LOG = logging.getLogger(__name__)
 
 TIE_TOLERANCE = 1e-9
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-_U53 = 2 ** 53
 #: Points that a seeding round draws for each fit, about, and the rounds.
 SEED_ROWS = 5_000
 SEED_ROUNDS = 2
@@ -88,12 +87,6 @@ def with_nearest(df: DataFrame, dists: list[Column], label_col: str, d2_col: str
     return staged.select(*keep, label_col, F.expr(f"CASE {chosen} END").alias(d2_col))
 
 
-def _uniform(id_col: Column, *salt: int) -> Column:
-    """Deterministic uniform number in (0, 1) from a hash of the id and salt."""
-    h = F.xxhash64(id_col, *[F.lit(s) for s in salt])
-    return (F.pmod(h, F.lit(_U53)).cast("double") + F.lit(0.5)) / F.lit(float(_U53))
-
-
 def _frame_size(n_rows: int, n_cols: int) -> int:
     return n_rows * (n_cols + 2) * 8
 
@@ -317,8 +310,9 @@ def _seed(base: DataFrame, group_cols: list[str], fnames: list[str], centres: di
     near = with_nearest(joined, dists, "_l", "_d2", keep=[*group_cols, "_k", "_id", "_w", "_total", "_sizes", *fnames])
     share = (F.col("_w") / (F.get("_sizes", "_l") * F.size("_sizes"))
              + F.when(F.col("_total") > 0, F.col("_w") * F.col("_d2") / F.col("_total")).otherwise(0.0))
-    drawn = (near.withColumn("_p", F.least(F.lit(1.0), share * (SEED_ROWS / 2)))
-             .where(_uniform(F.col("_id"), seed, 101) < F.col("_p"))
+    # Spark does not push a filter below random numbers, which would repeat all distances in it.
+    drawn = (near.select("*", F.least(F.lit(1.0), share * (SEED_ROWS / 2)).alias("_p"), F.rand(seed).alias("_u"))
+             .where("_u < _p")
              .select(*group_cols, "_k", (F.col("_w") / F.col("_p")).alias("_w"), *fnames))
     schema = T.StructType([*drawn.select(*group_cols, "_k").schema.fields, T.StructField("_cost", T.DoubleType()),
                            T.StructField("_size", T.DoubleType()), *[T.StructField(f, T.DoubleType()) for f in fnames]])
