@@ -1,8 +1,8 @@
 """Main text of web pages: the article without the template that a site repeats around it.
 
-Pages are parsed once.  Where a page marks its article, that is the main text.
-On other pages every element subtree is hashed; subtrees that recur on many
-pages of a host are its template and go.
+Pages are parsed once and every element subtree is hashed.  Subtrees that recur
+with many different articles of a host are its template and go, from marked
+articles as from whole pages that mark none.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,8 +115,8 @@ def _mains(root: Element) -> list[Element]:
     return []
 
 
-def blocks(top: Element, hashes: dict | None = None) -> list[tuple[str, list[int]]]:
-    """Texts of the blocks below ``top`` in page order, each with the hashes of what encloses it."""
+def blocks(top: Element, hashes: dict[int, int]) -> list[tuple[str, list[int]]]:
+    """Texts of the blocks of ``top`` in page order, each with the hashes of what encloses it."""
     out, line = [], []
 
     def flush(around):
@@ -135,7 +134,7 @@ def blocks(top: Element, hashes: dict | None = None) -> list[tuple[str, list[int
         elif not node.noise or node is top:
             if node.tag not in INLINE:
                 flush(around)
-                around = around + [hashes[id(node)]] if hashes and node is not top else around
+                around = around + [hashes[id(node)]]
                 todo.append((node, around, True))
             todo += [(c, around, False) for c in reversed(node.children)]
     flush([])
@@ -152,53 +151,54 @@ def subtree_hashes(root: Element) -> dict[int, int]:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """One parse of every page: its marked article, or else its blocks with subtree hashes."""
-    schema = pa.schema([("row", pa.int64()), ("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()),
+    """One parse of every page: the blocks of its articles, or of all of it if it marks none.
+
+    ``article`` is a hash of their texts, ``outside`` holds the subtrees around and beside them.
+    """
+    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("article", pa.int64()),
                         ("blocks", pa.list_(pa.struct([("text", pa.string()),
-                                                       ("around", pa.list_(pa.int64()))])))])
+                                                       ("around", pa.list_(pa.int64()))]))),
+                        ("outside", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 40
         for batch in in_slices(batches):
             rows = []
             for page_id, url, html in zip(*(c.to_pylist() for c in batch.columns)):
                 root = Page(html).root
-                mains = _mains(root)
-                text = " ".join(t for m in mains for t, _ in blocks(m)) if mains else None
-                rest = [] if mains else blocks(root, subtree_hashes(root))
-                rows.append({"row": number, "page_id": page_id, "url": url, "text": text,
-                             "blocks": [{"text": t, "around": a} for t, a in rest]})
-                number += 1
+                hashes, mains = subtree_hashes(root), _mains(root)
+                own = [b for m in mains or [root] for b in blocks(m, hashes)]
+                outside = {h for _, a in blocks(root, hashes) for h in a} if mains else set()
+                rows.append({"page_id": page_id, "url": url,
+                             "article": xxhash.xxh64_intdigest("\0".join(t for t, _ in own)) >> 1,
+                             "blocks": [{"text": t, "around": a} for t, a in own],
+                             "outside": sorted(outside.difference(*(a for _, a in own)))})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     return pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit(""))).mapInArrow(
-        run, "row long, page_id long, url string, text string, "
-             "blocks array<struct<text: string, around: array<long>>>")
+        run, "page_id long, url string, article long, "
+             "blocks array<struct<text: string, around: array<long>>>, outside array<long>")
 
 
 def main_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
     """The main text of every row of ``pages`` (page_id, url, html).
 
     Returns page_id, url, text and n_chars, its code points.  Character references are
-    decoded, white space inside a block becomes one blank, and blocks are joined by one.  On
-    pages that mark no article, subtrees that stand on at least ``min_pages`` pages of a host
-    are deleted.  A null or empty html gives an empty text; pages without a url share a host.
+    decoded, white space inside a block becomes one blank, and blocks are joined by one.
+    Subtrees that stand with at least ``min_pages`` different articles of a host are deleted;
+    pages with equal article texts count once, so copies do not make an article a template.
+    A null or empty html gives an empty text; pages without a url share a host.
     """
-    parsed = saved(_parsed(pages), "main-text")
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#:]*)", 1)), F.lit(""))
-    parts = (parsed.filter("text IS NULL").select("row", host.alias("host"), F.posexplode("blocks"))
-             .select("row", "host", "pos", "col.*"))
-    inside = parts.select("row", "host", "pos", F.explode("around").alias("hash"))
-    templates = (inside.select("row", "host", "hash").distinct().groupBy("host", "hash").count()
-                 .filter(F.col("count") >= min_pages).select("host", "hash"))
-    deleted = inside.join(templates, ["host", "hash"]).select("row", "pos").distinct()
-    kept = (parts.join(deleted, ["row", "pos"], "left_anti").groupBy("row")
-            .agg(F.sort_array(F.collect_list(F.struct("pos", "text"))).alias("kept"))
-            .select("row", F.concat_ws(" ", "kept.text").alias("own")))
-    marked = parsed.filter("text IS NOT NULL").select("page_id", "url", "text")
-    other = parsed.filter("text IS NULL").join(kept, "row", "left").select(
-        "page_id", "url", F.coalesce("own", F.lit("")).alias("text"))
-    return marked.union(other).withColumn("n_chars", F.length("text").cast("long"))
+    name = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#:]*)", 1)), F.lit(""))
+    parsed = saved(_parsed(pages), "main-text").withColumn("host", F.xxhash64(name))
+    subtrees = F.array_distinct(F.concat(F.flatten("blocks.around"), "outside"))
+    templates = (parsed.select("host", "article", F.explode(subtrees).alias("hash")).distinct()
+                 .groupBy("host", "hash").count().filter(F.col("count") >= min_pages))
+    # Stored first, so that its size is known and a small table is sent to the texts.
+    by_host = saved(templates.groupBy("host").agg(F.collect_list("hash").alias("template")), "site-templates")
+    kept = F.filter("blocks", lambda b: F.col("template").isNull() | ~F.arrays_overlap(b["around"], "template"))
+    return (parsed.join(by_host, "host", "left")
+            .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

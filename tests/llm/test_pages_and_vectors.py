@@ -49,6 +49,15 @@ def test_site_templates_are_deleted(spark, words):
     assert got == {**{i: words(i, 9) for i in range(12)}, 99: "Our site"}
 
 
+def test_site_texts_inside_marked_articles_are_deleted_and_copies_stay(spark, words):
+    page = "<article><div><p>Read more</p><p>on our site</p></div><p>{}</p></article>"
+    rows = [(i, f"https://host/{i}", page.format(words(i, 9))) for i in range(12)]
+    rows += [(i, f"https://copies/{i}", page.format(words(99, 9))) for i in range(20, 35)]
+    got = {r.page_id: r.text for r in main_text.main_text(pages(spark, rows), min_pages=10).collect()}
+    assert got == {**{i: words(i, 9) for i in range(12)},
+                   **{i: f"Read more on our site {words(99, 9)}" for i in range(20, 35)}}
+
+
 def test_nearest_vectors_by_brute_force(spark):
     r = np.random.default_rng(3)
     x = r.normal(size=(3000, 16)).astype("f4").astype(float)
