@@ -179,20 +179,24 @@ def _parsed(pages: DataFrame) -> DataFrame:
              "blocks array<struct<text: string, around: array<long>>>, outside array<long>")
 
 
-def main_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
+def main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.1) -> DataFrame:
     """The main text of every row of ``pages`` (page_id, url, html).
 
     Returns page_id, url, text and n_chars, its code points.  Character references are
     decoded, white space inside a block becomes one blank, and blocks are joined by one.
-    Subtrees that stand with at least ``min_pages`` different articles of a host are deleted;
-    pages with equal article texts count once, so copies do not make an article a template.
+    Subtrees that stand with at least ``min_pages`` different articles of a host, and with at
+    least ``min_share`` of all its different articles, are deleted.  Pages with equal article
+    texts count once, so copies do not make an article a template; the share keeps short
+    paragraphs that recur by chance on a large host.
     A null or empty html gives an empty text; pages without a url share a host.
     """
     name = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#:]*)", 1)), F.lit(""))
     parsed = saved(_parsed(pages), "main-text").withColumn("host", F.xxhash64(name))
     subtrees = F.array_distinct(F.concat(F.flatten("blocks.around"), "outside"))
+    articles = parsed.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
     templates = (parsed.select("host", "article", F.explode(subtrees).alias("hash")).distinct()
-                 .groupBy("host", "hash").count().filter(F.col("count") >= min_pages))
+                 .groupBy("host", "hash").count().filter(F.col("count") >= min_pages)
+                 .join(articles, "host").filter(F.col("count") >= min_share * F.col("articles")))
     # Stored first, so that its size is known and a small table is sent to the texts.
     by_host = saved(templates.groupBy("host").agg(F.collect_list("hash").alias("template")), "site-templates")
     kept = F.filter("blocks", lambda b: F.col("template").isNull() | ~F.arrays_overlap(b["around"], "template"))

@@ -58,6 +58,13 @@ def test_site_texts_inside_marked_articles_are_deleted_and_copies_stay(spark, wo
                    **{i: f"Read more on our site {words(99, 9)}" for i in range(20, 35)}}
 
 
+def test_paragraphs_that_recur_by_chance_on_a_large_host_stay(spark, words):
+    rows = [(i, f"https://host/{i}", f"<div><p>Our site</p></div><p>{words(i, 9)}</p>" + "<p>It rained.</p>" * (i < 12))
+            for i in range(150)]
+    got = {r.page_id: r.text for r in main_text.main_text(pages(spark, rows)).collect()}
+    assert got == {i: words(i, 9) + " It rained." * (i < 12) for i in range(150)}
+
+
 def test_nearest_vectors_by_brute_force(spark):
     r = np.random.default_rng(3)
     x = r.normal(size=(3000, 16)).astype("f4").astype(float)
