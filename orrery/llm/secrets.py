@@ -13,13 +13,26 @@ from pyspark.sql import functions as F
 
 from orrery.llm.common import saved, table
 
-#: A run of at least 12 key characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+={0,2}"
 #: Words before a value that say it is secret, and words that say it is not.
-SECRET_WORDS = "token|passw(or)?d|passwd|pwd|secret|api_?key|access_?key|auth|bearer|credential|private"
+SECRET_WORDS = "token|passw(?:or)?d|passwd|pwd|secret|api_?key|access_?key|auth|bearer|credential|private"
 PLAIN_WORDS = "commit|sha|md5|checksum|digest|hash|uuid|guid|etag|revision|isbn|phone|tel|order|invoice|example"
-#: Beginnings that vendors give their keys.
-KNOWN_FORMAT = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}|^sk_live_|^xox[abprs]-|^AIza[\w-]{35}$"
+#: A name that ends in a secret word, as in db_password, secret_key or token2.
+SECRET_NAME = rf"(?:{SECRET_WORDS})s?(?:[_-]?(?:key|[0-9]{{1,4}}))?"
+#: Keys in the formats of their vendors.
+VENDOR_KEY = (r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[pousr]_[A-Za-z0-9]{36,}+"
+              r"|sk_live_[A-Za-z0-9]++|xox[abprs]-[A-Za-z0-9-]++|AIza[A-Za-z0-9_-]{35}(?![A-Za-z0-9_-]))")
+#: Any value assigned to a secret name: up to its closing quote or, without quotes, to white space, the
+#: next parameter, a closing tag or the punctuation behind it.
+ASSIGNED = (r"""(?<=[=:> \t"'`])(?=[^\s=:>"'`])(?<=[=:]>?[ \t]{0,9}["'`]?)"""
+            rf"""(?<=(?i:{SECRET_NAME})["'\]]{{0,2}}[ \t]{{0,9}}[=:]{{1,2}}>?[ \t]{{0,9}}["'`]?)"""
+            r"""(?:(?<=")[^"\\\r\n]*+(?:\\.[^"\\\r\n]*+)*+(?=")|(?<=')[^'\\\r\n]*+(?:\\.[^'\\\r\n]*+)*+(?=')"""
+            r"""|(?:(?![&;,][\w.-]{1,40}=|</|["'`,;.)\]}]{1,9}(?:\s|$))\S)++)""")
+#: A run of at least 12 key characters with a digit among them.  A vendor's key in it stands alone, and
+#: a secret name is none if a value is assigned to it.
+KEY_RUN = (rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?![\w-]*(?i:{SECRET_NAME})[ \t]{{0,9}}[=:][^=])(?:(?!{VENDOR_KEY})[A-Za-z0-9+/_-]){{12,}}+={{0,2}}")
+CANDIDATE = f"{ASSIGNED}|{VENDOR_KEY}|{KEY_RUN}"
+#: Assigned values that stand for a secret or for none: literals, references and masks.
+PLACEHOLDER = r"^(?:(?i:true|false|null|none|nil|undefined|yes|no)|\$\{.*|\{\{.*|\$[A-Z_]+|<[\w -]+>?|[*x.]+)$"
 #: Frequent parts of names and words that random strings seldom hold.
 DICTIONARY = ("the|and|ing|tion|for|with|test|user|name|file|data|page|home|image|index|example|sample|"
               "http|www|com|org|net|html|mail|version|build|release|src|lib|bin|usr|var|tmp")
@@ -43,7 +56,9 @@ def with_features(parts: DataFrame) -> DataFrame:
     """Add the features of every candidate, and ``start``, its place in the text (from 0)."""
     order = Window.partitionBy("row").orderBy("pos")
     here = F.length("before") + F.coalesce(F.length("value"), F.lit(0))
-    value, near = F.col("value"), F.lower(F.right("before", F.lit(40)))
+    value = F.col("value")
+    # What stands before goes on into the last candidate, as in 'auth: Bearer' before a token.
+    near = F.lower(F.right(F.concat(F.coalesce(F.lag("value").over(order), F.lit("")), "before"), F.lit(60)))
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / F.length(value)
     flag = lambda condition: condition.cast("double")
     after = F.left(F.lead("before").over(order), F.lit(1))
@@ -56,21 +71,23 @@ def with_features(parts: DataFrame) -> DataFrame:
         (1 - F.length(F.regexp_replace(F.lower(value), DICTIONARY, "")) / F.length(value)).alias("dictionary"),
         flag(value.contains("/") | F.right("before", F.lit(1)).isin("/", ".", "@")
              | F.coalesce(after.isin("/", ".", "@"), F.lit(False))).alias("path"),
-        flag(near.rlike(rf"({SECRET_WORDS})\W{{0,12}}$")).alias("secret_word"),
+        flag(near.rlike(rf"{SECRET_NAME}\W{{0,25}}$")).alias("secret_word"),
         flag(near.rlike(rf"\b({PLAIN_WORDS})\W{{0,12}}$")).alias("plain_word"),
-        flag(near.rlike(r"[=:]\s*[\"']?$")).alias("assigned"),
+        flag(near.rlike(r"[=:]>?\s*[\"'`]?$")).alias("assigned"),
         flag(F.right("before", F.lit(1)).isin('"', "'")).alias("quoted"))
 
 
 def provable_label() -> Column:
     """1 for findings in a vendor's key format or assigned to a secret name, 0 for plain ones.
 
-    Numbers, parts of addresses and paths, and values named as something public are plain.  All
-    others have no label.
+    Numbers, parts of addresses and paths, values named as something public and placeholders are
+    plain.  All others have no label, such as a word after a colon, which may go on a sentence.
     """
-    plain = F.col("value").rlike(r"^[\d-]+$") | (F.col("path") == 1) | (F.col("plain_word") == 1) | (F.col("dictionary") > 0.4)
-    return (F.when(F.col("value").rlike(KNOWN_FORMAT) | (F.col("secret_word") + F.col("assigned") == 2), 1.0)
-            .when(plain, 0.0))
+    value, named = F.col("value"), F.col("secret_word") + F.col("assigned") == 2
+    word = value.rlike("^[A-Za-z]?[a-z]*$") & F.col("before").rlike(r":\s+$")
+    plain = value.rlike(r"^[\d-]+$") | (F.col("path") == 1) | (F.col("plain_word") == 1) | (F.col("dictionary") > 0.4)
+    return (F.when(value.rlike(f"^{VENDOR_KEY}"), 1.0).when(named & value.rlike(PLACEHOLDER), 0.0)
+            .when(named & ~word, 1.0).when(plain, 0.0))
 
 
 def fit_forest(labelled: DataFrame, most_findings: int = 20_000, trees: int = 20, depth: int = 6
