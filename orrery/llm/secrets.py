@@ -90,16 +90,20 @@ def provable_label() -> Column:
             .when(named & ~word, 1.0).when(plain, 0.0))
 
 
-def fit_forest(labelled: DataFrame, most_findings: int = 20_000, trees: int = 20, depth: int = 6
-               ) -> RandomForestClassificationModel | None:
-    """Train on findings with their features and ``label``; None if they hold but one label.
+def training_sample(labelled: DataFrame, most_findings: int) -> DataFrame:
+    """At most ``most_findings`` different findings, half of each label, in the order of a hash of the value.
 
-    At most ``most_findings`` findings are used, half of each label, in the order of a hash of
-    the value.
+    Findings with the same value and features count once, so a secret in many copies takes one place.
     """
-    part = lambda label: (labelled.filter(F.col("label") == label).select("label", *FEATURES, "value")
+    part = lambda label: (labelled.filter(F.col("label") == label).select("label", *FEATURES, "value").distinct()
                           .orderBy(F.xxhash64("value")).limit(most_findings // 2))
-    sample = part(0.0).union(part(1.0)).persist()
+    return part(0.0).union(part(1.0))
+
+
+def fit_forest(labelled: DataFrame, most_findings: int = 20_000, trees: int = 20, depth: int = 6
+               ) -> RandomForestClassificationModel | None:
+    """Train on a sample of findings with their features and ``label``; None if they hold but one label."""
+    sample = training_sample(labelled, most_findings).persist()
     try:
         if sample.select("label").distinct().count() < 2:
             return None
