@@ -25,9 +25,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group, and those without an id."""
-    first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of every near-duplicate group, and those without an id.
+
+    Rows are told apart by id and text.  An id that comes with several texts keeps each text that
+    is chosen in its own group; rows with equal id and text become one.
+    """
+    rows = docs.filter("doc_id IS NOT NULL").withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_key"), "component_id").distinct()
+    first = (rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id")
+             .agg(F.min_by("row_key", F.struct("doc_id", "row_key")).alias("row_key")).select("row_key"))
+    kept = rows.join(first, "row_key").dropDuplicates(["row_key"]).select(docs.columns)
     return kept.union(docs.filter("doc_id IS NULL"))
 
 

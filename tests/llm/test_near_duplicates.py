@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from corpus_pipeline import drop_near_duplicates
 from orrery.llm.components import connected_components
 from orrery.llm.simhash import links_within, near_duplicates, simhash
 
@@ -54,3 +55,11 @@ def test_components_of_chain_star_and_pair(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(50, 60)] + [(201, 200), (200, 201), (7, 7)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert found == {**dict.fromkeys(range(21), 0), **dict.fromkeys([*range(50, 60), 100], 50), 200: 200, 201: 200}
+
+
+def test_texts_under_a_repeated_id_are_kept_by_group(spark, make_docs, words):
+    a, b, c = words(1, 80), words(2, 80), words(3, 80)
+    docs = make_docs([(5, a), (5, b), (5, b), (7, a), (3, c), (9, c), (None, a)])
+    kept = drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(5, a), (5, b), (3, c), (0, a)])
