@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 # ASCII white space: space, tab, LF, VT, FF, CR.
 TOKEN_PATTERN = r"[^ \t\n\x0B\f\r]+"
+BLANKS = r"[ \t\n\x0B\f\r]"
 # Optional sign, digits with an optional point (at least one digit), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Dataset id inside a delivered file name such as landing/ds42/2026-03-01/chunk-1.dat
@@ -81,6 +82,23 @@ def line_reason(tokens: Column, n_expected: int = 6) -> Column:
             .when(overflow, F.lit(REASON_NOT_FINITE)))
 
 
+def plain_characters(line: Column) -> Column:
+    """The line with full-width digits, the minus sign and no-break spaces as ASCII characters."""
+    return F.translate(line, "０１２３４５６７８９\u2212\u00a0", "0123456789- ")
+
+
+def comma_separated(line: Column, n_expected: int = 6) -> Column:
+    """The numbers of a line cut at every comma; null unless all ``n_expected`` parts are numbers.
+
+    White space must stand next to every comma or to none: a mixture may hide thousands separators.
+    """
+    parts = F.transform(F.split(line, ","), lambda t: F.regexp_replace(t, f"^{BLANKS}+|{BLANKS}+\\z", ""))
+    spaced = F.regexp_count(line, F.lit(f"(?<={BLANKS}),|,(?={BLANKS})"))
+    numbers = F.transform(parts, token_to_double)
+    plain = (F.size(parts) == n_expected) & spaced.isin(0, n_expected - 1) & F.forall(numbers, lambda x: x.isNotNull())
+    return F.when(plain, numbers)
+
+
 def dataset_of_file(file_name: Column) -> Column:
     """Dataset id written after ``landing/ds`` in a delivered file name."""
     digits = F.regexp_extract(file_name, DATASET_IN_FILE, 1)

@@ -291,7 +291,7 @@ def _fit(base, group_cols, features, fnames, k, seed, has_id) -> KMeansFit:
     summary = pd.DataFrame(summary_rows, columns=list(dict.fromkeys(
         [*out_groups, "k", "n_points", "n_clusters", "cost", "iterations"])))
     return KMeansFit(out_groups, features, gschema, centers, summary,
-                     int(centers.groupby(out_groups).size().max()) if len(centers) else 0)
+                     int(centers.groupby(out_groups).size().max()) if len(centers) else 1)
 
 
 def _seed(base: DataFrame, group_cols: list[str], fnames: list[str], centres: dict, cost: dict,

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from orrery.operators import current as CUR
 from orrery.operators import kmeans as KM
 from orrery.operators import scaling as SC
+from orrery.operators.units import repair_units
 from orrery.plans.clustering import COORDS, SCALED, PointModels, member_means
 from orrery.sources import tables as TB
 from orrery.sources.sinks import RunFolder
@@ -54,6 +55,15 @@ def point_row_problems(spark: SparkSession, folder: str) -> DataFrame:
     return CUR.point_row_problems(TB.point_rows(spark, folder))
 
 
+def repair_unit_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Current readings with wrong units scaled back; the changed ones are also listed as delivered."""
+    run = RunFolder(spark, "repair_unit_errors")
+    points = run.save(current_points(spark, folder).select("point_id", "dataset_id", *COORDS), "delivered")
+    repaired = run.save(repair_units(points).select("point_id", "dataset_id", *COORDS, "repaired"), "repaired")
+    run.save(points.join(repaired.where("repaired").select("point_id"), "point_id"), "changed")
+    return repaired
+
+
 def select_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     return current_points(spark, folder).select("point_id", "dataset_id", *COORDS)
 

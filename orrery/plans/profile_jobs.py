@@ -8,13 +8,16 @@ labelling, so sizes, locations and shapes always agree.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.parsing import plain_decimal
 from orrery.operators import profile as PR
+from orrery.operators.agreement import matched_labels
 from orrery.plans.clustering import COORDS, PointModels
-from orrery.plans.point_jobs import (GROUP, KEY, PCS, coordinate_quantiles, point_models,
+from orrery.plans.point_jobs import (GROUP, KEY, PCS, coordinate_quantiles, current_points, point_models,
                                      raw_space_table, reduced_labelled, reduced_space_table)
 from orrery.sources import tables as TB
 from orrery.sources.sinks import RunFolder
@@ -73,6 +76,32 @@ def cluster_sizes_by_month(spark: SparkSession, folder: str) -> DataFrame:
         "dataset_id", "cluster", "month", "n_points", "share")
 
 
+def cluster_drift_by_month(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+    """Share of each month's readings that change group against the centres of the month before.
+
+    Every dataset's month is clustered alone.  Its readings are also labelled with the centres of
+    the dataset's latest earlier month, and the two months' clusters are paired one to one.
+    """
+    month = [*GROUP, "month"]
+    points = (current_points(spark, folder).where("observed_at IS NOT NULL")
+              .select(*GROUP, PR.utc_month(F.col("observed_at")).alias("month"), *KEY, *COORDS))
+    pm = PointModels(points, group_cols=month)
+    run = RunFolder(spark, "cluster_drift_by_month")
+    try:
+        fit = pm.raw_fit(k)
+        months = fit.centers[month].drop_duplicates().sort_values(month)
+        months["next"] = months.groupby(GROUP)["month"].shift(-1)
+        earlier = fit.centers.merge(months.dropna(), on=month).drop(columns="month").rename(columns={"next": "month"})
+        both = replace(fit, centers=earlier).assign(fit.assign(pm.points).drop("distance"), "prev_cluster")
+        pairs = both.groupBy(*month, "cluster", "prev_cluster").agg(F.count("*").alias("n_points"))
+        matched = matched_labels(pairs, month, "cluster", "prev_cluster")
+        drift = fit.centers_frame(spark).join(matched, [*month, "cluster"], "left").select(
+            *month, "cluster", "n_points", *COORDS, "prev_cluster", "share_changed")
+        return run.save(drift, "drift")
+    finally:
+        pm.release()
+
+
 def far_points(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
     labelled = raw_space_table(spark, folder)
     return PR.far_points(labelled, GROUP, "point_id", MAX_GROUPS_FOR_BROADCAST, factor)

@@ -23,6 +23,10 @@ class RunFolder:
     def table(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def read(self, name: str) -> DataFrame:
+        """Table ``name`` of this run, or of an earlier run with the same path."""
+        return self.spark.read.parquet(self.table(name))
+
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` and return it read back."""
         path = self.table(name)

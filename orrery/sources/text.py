@@ -24,6 +24,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             .withColumn("file_name", F.col("_metadata.file_path")))
 
 
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of all text files below ``path``, in folders of any depth, with their file names."""
+    return (spark.read.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").text(path)
+            .withColumn("file_name", F.col("_metadata.file_path")))
+
+
 def write_lines(df: DataFrame, line: Column, path: str) -> None:
     """Write one text line per row of ``df``; ``line`` renders the row."""
     df.select(line.alias("value")).write.mode("errorifexists").text(path)
