@@ -78,7 +78,12 @@ def name_shape(n: int, d: int, eig: np.ndarray, kurt: list, axis_share: float =
 
 
 def cluster_shapes(labelled: DataFrame, group_cols: list[str], cols: list[str]) -> DataFrame:
-    """Name each cluster's shape from its covariance eigenvalues and kurtosis.
+    """Name each cluster's shape from its covariance eigenvalues and kurtosis."""
+    return located_shapes(labelled, group_cols, cols).drop(*cols)
+
+
+def located_shapes(labelled: DataFrame, group_cols: list[str], cols: list[str]) -> DataFrame:
+    """The shape of each cluster and the means of ``cols``.
 
     One grouped aggregate gives every cluster's covariance matrix and
     per-coordinate kurtosis; a pandas step over those one-row-per-cluster
@@ -88,7 +93,7 @@ def cluster_shapes(labelled: DataFrame, group_cols: list[str], cols: list[str])
     kurt = [F.when(F.var_pop(c) > 0, F.kurtosis(c)).alias(f"kurt_{i}") for i, c in enumerate(cols, 1)]
     wide = SC.moments(labelled, [*group_cols, "cluster"], cols, extra=kurt)
     gfields = [f for f in labelled.schema.fields if f.name in group_cols]
-    schema = T.StructType(gfields + SHAPE_SCHEMA_FIELDS)
+    schema = T.StructType(gfields + SHAPE_SCHEMA_FIELDS + [T.StructField(c, T.DoubleType()) for c in cols])
     names = [f.name for f in schema.fields]
 
     def shapes(batches):
@@ -108,7 +113,8 @@ def cluster_shapes(labelled: DataFrame, group_cols: list[str], cols: list[str])
                 eig = np.linalg.eigvalsh(cov) if n >= 2 else np.zeros(d)
                 ks = [None if pd.isna(r[f"kurt_{i}"]) else float(r[f"kurt_{i}"]) for i in range(1, d + 1)]
                 m, elong, kappa, shape = name_shape(n, d, eig, ks)
-                out.append([*[r[g] for g in group_cols], int(r["cluster"]), n, m, elong, kappa, shape])
+                out.append([*[r[g] for g in group_cols], int(r["cluster"]), n, m, elong, kappa, shape,
+                            *[r[f"mean_{i}"] for i in range(1, d + 1)]])
             res = pd.DataFrame(out, columns=names)
             res["n_axes"] = res["n_axes"].astype("Int32")
             yield res
@@ -119,12 +125,10 @@ def cluster_shapes(labelled: DataFrame, group_cols: list[str], cols: list[str])
 def cluster_report(labelled: DataFrame, group_cols: list[str], cols: list[str],
                    palette: DataFrame, palette_name: str = "dusk") -> DataFrame:
     """One row per cluster: colour, size, mean location and shape from one labelling."""
-    means = labelled.groupBy(*group_cols, "cluster").agg(*[F.avg(c).alias(c) for c in cols])
-    shapes = cluster_shapes(labelled, group_cols, cols)
+    shapes = located_shapes(labelled, group_cols, cols)
     colours = (palette.where(F.col("palette") == palette_name)
                .groupBy("slot").agg(F.min("colour").alias("colour"), F.min("hex").alias("hex")))
-    out = (means.join(shapes, [*group_cols, "cluster"])
-           .join(F.broadcast(colours), F.col("cluster") == F.col("slot"), "left"))
+    out = shapes.join(F.broadcast(colours), F.col("cluster") == F.col("slot"), "left")
     return out.select(*group_cols, "cluster", "colour", "hex", "n_points", *cols,
                       "n_axes", "elongation", "shape")
 

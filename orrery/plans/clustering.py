@@ -141,10 +141,3 @@ class PointModels:
     def raw_labelled(self, k: int = 6, df: DataFrame | None = None) -> DataFrame:
         """Points with raw-space ``cluster`` and ``distance``."""
         return self.raw_fit(k).assign(self.points if df is None else df)
-
-
-def member_means(labelled: DataFrame, group_cols: list[str], cols: list[str],
-                 label: str = "cluster") -> DataFrame:
-    """Size and mean of ``cols`` per group and cluster."""
-    return (labelled.groupBy(*group_cols, label)
-            .agg(F.count(F.lit(1)).alias("n_points"), *[F.avg(c).alias(c) for c in cols]))

@@ -15,9 +15,10 @@ from pyspark.sql.window import Window
 
 from orrery.operators import current as CUR
 from orrery.operators import kmeans as KM
+from orrery.operators import pca as PCA
 from orrery.operators import scaling as SC
 from orrery.operators.units import repair_units
-from orrery.plans.clustering import COORDS, SCALED, PointModels, member_means
+from orrery.plans.clustering import COORDS, SCALED, PointModels
 from orrery.sources import tables as TB
 from orrery.sources.sinks import RunFolder
 
@@ -120,11 +121,8 @@ def approx_coordinate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # -- scaler and components -------------------------------------------------
 
 def fit_scaler(spark: SparkSession, folder: str) -> DataFrame:
-    pm = point_models(spark, folder)
-    try:
-        return pm.scaler().select("dataset_id", "dim", "n_points", "mean", "sd")
-    finally:
-        pm.release()
+    mom = SC.moments(current_points(spark, folder), GROUP, COORDS, with_cov=False)
+    return SC.scaler_long(mom, GROUP, len(COORDS)).select("dataset_id", "dim", "n_points", "mean", "sd")
 
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,12 +140,9 @@ def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_pca(spark: SparkSession, folder: str) -> DataFrame:
-    pm = point_models(spark, folder)
-    try:
-        return (pm.components().where("component <= 3")
-                .select("dataset_id", "component", "dim", "loading", "explained"))
-    finally:
-        pm.release()
+    mom = SC.moments(current_points(spark, folder), GROUP, COORDS)
+    pcs = PCA.principal_components(SC.standardized_covariance_long(mom, GROUP, len(COORDS)), GROUP, 3)
+    return pcs.select("dataset_id", "component", "dim", "loading", "explained")
 
 
 def project_pca(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,17 +313,19 @@ def cluster_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recluster_full_space(spark: SparkSession, folder: str, scaled: bool = False) -> DataFrame:
-    """Refit k=5 on all six coordinates (raw or standardised); centres in original units."""
+    """Refit k=5 on all six coordinates (raw or standardised); centres in original units.
+
+    Every fitted centre is the mean of its members, so no point is read again.
+    """
     pm = point_models(spark, folder)
+    columns = ["dataset_id", "cluster", "n_points"]
     try:
-        if scaled:
-            fit = pm.scaled_fit(5)
-            labelled = fit.assign(pm.standardized())
-        else:
-            fit = pm.raw_fit(5)
-            labelled = fit.assign(pm.points)
-        return (member_means(labelled, GROUP, COORDS)
-                .select("dataset_id", "cluster", "n_points", *COORDS))
+        if not scaled:
+            return pm.raw_fit(5).centers_frame(spark).select(*columns, *COORDS)
+        centres = pm.scaled_fit(5).centers_frame(spark).join(pm.moments(), GROUP)
+        # Where sd is 0 all values equal the mean.
+        return centres.select(*columns, *((F.col(f"mean_{i}") + F.col(s) * F.col(f"sd_{i}")).alias(c)
+                                          for i, (c, s) in enumerate(zip(COORDS, SCALED), 1)))
     finally:
         pm.release()
 
