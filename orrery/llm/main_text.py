@@ -19,17 +19,21 @@ from pyspark.sql import functions as F
 from orrery.llm.common import in_slices, saved, table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small "
-                   "span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd map mark nobr "
+                   "picture q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold main text.
 NOISE = frozenset("head title script style noscript template nav footer aside form button select "
                   "textarea iframe object svg canvas dialog menu".split())
-#: Words of a class, id or role that name such parts.
+#: Class names, ids and roles of parts that are never an article.
 NOISE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice "
-    "notices popup promo related share sharing sidebar signup social sponsor sponsored subscribe "
-    "widget".split())
+    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie "
+    "cookies disqus footer login nav navbar navigation newsletter promo signup sponsor sponsored subscribe".split())
+#: Names that wrappers of a whole page have too; they count only where other text is left.
+WEAK_NAMES = frozenset("banner menu modal notice notices popup related share sharing sidebar social widget".split())
+#: What may stand beside them in a name.  Any other word, as in has-sidebar, makes it tell nothing.
+PART_NAMES = frozenset("area bar block box container inner item link links list section slot text unit wrap wrapper".split())
+#: A header in one of these belongs to the article.
+HOLDS_HEADER = frozenset("article main section".split())
 #: An opening tag that ends an open element of the same group.
 CLOSES = {t: frozenset(g.split()) for g in ("li", "dt dd", "tr", "td th", "option") for t in g.split()}
 ENDS_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 "
@@ -38,20 +42,30 @@ SCOPE = frozenset("article aside body button div footer header html main nav sec
 
 
 class Element:
-    """An element with its children: texts and further elements."""
+    """An element with its children: texts and further elements.
+
+    ``noise`` tells how surely it is none of the article: 2 by its tag or name, 1 by a weak name.
+    """
 
     __slots__ = ("tag", "noise", "main", "children")
 
     def __init__(self, tag: str, attributes=()):
         named = {k: v or "" for k, v in attributes if k in ("class", "id", "role")}
-        names = set(re.findall(r"[a-z]+", re.sub(
-            r"([a-z])([A-Z])", r"\1 \2", " ".join(named.values())).lower())) if named else ()
         self.tag = tag
-        self.noise = tag in NOISE or tag not in ("body", "html") and not NOISE_NAMES.isdisjoint(names)
-        self.main = not self.noise and (tag in ("article", "main") or named.get("role") == "main")
+        self.noise = 2 if tag in NOISE else 0 if tag in ("body", "html") or not named else max(
+            map(name_noise, " ".join(named.values()).split()), default=0)
+        self.main = self.noise < 2 and (tag in ("article", "main") or named.get("role") == "main")
         self.children: list = []
 
 
+def name_noise(name: str) -> int:
+    """2 if a class, id or role names a part that is no article, 1 if it may name a wrapper, else 0."""
+    words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())) - PART_NAMES
+    if not words or words - NOISE_NAMES - WEAK_NAMES:
+        return 0
+    return 1 if words <= WEAK_NAMES else 2
+
+
 class Page(HTMLParser):
     """Builds the element tree of a page; unclosed and stray tags are put right as browsers do."""
 
@@ -77,6 +91,8 @@ class Page(HTMLParser):
             self._end(CLOSES[tag], SCOPE | {"ul", "ol", "dl", "select"} if tag not in ("td", "th", "tr")
                       else frozenset({"table"}))
         element = Element(tag, attrs)
+        if tag == "header" and all(e.tag not in HOLDS_HEADER for e in self.open):
+            element.noise = 2
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -115,8 +131,11 @@ def _mains(root: Element) -> list[Element]:
     return []
 
 
-def blocks(top: Element, hashes: dict[int, int]) -> list[tuple[str, list[int]]]:
-    """Texts of the blocks of ``top`` in page order, each with the hashes of what encloses it."""
+def blocks(top: Element, hashes: dict[int, int], noise: int = 1) -> list[tuple[str, list[int]]]:
+    """Texts of the blocks of ``top`` in page order, each with the hashes of what encloses it.
+
+    Parts that are at least as surely noise as ``noise`` are left out.
+    """
     out, line = [], []
 
     def flush(around):
@@ -131,7 +150,10 @@ def blocks(top: Element, hashes: dict[int, int]) -> list[tuple[str, list[int]]]:
             line.append(node)
         elif done:
             flush(around)
-        elif not node.noise or node is top:
+        elif node.noise >= noise and node is not top:
+            if node.tag in ENDS_P:
+                flush(around)
+        else:
             if node.tag not in INLINE:
                 flush(around)
                 around = around + [hashes[id(node)]]
@@ -153,7 +175,7 @@ def subtree_hashes(root: Element) -> dict[int, int]:
 def _parsed(pages: DataFrame) -> DataFrame:
     """One parse of every page: the blocks of its articles, or of all of it if it marks none.
 
-    ``article`` is a hash of their texts, ``outside`` holds the subtrees around and beside them.
+    ``article`` is a hash of the longest block, ``outside`` holds the subtrees around and beside them.
     """
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("article", pa.int64()),
                         ("blocks", pa.list_(pa.struct([("text", pa.string()),
@@ -166,10 +188,11 @@ def _parsed(pages: DataFrame) -> DataFrame:
             for page_id, url, html in zip(*(c.to_pylist() for c in batch.columns)):
                 root = Page(html).root
                 hashes, mains = subtree_hashes(root), _mains(root)
-                own = [b for m in mains or [root] for b in blocks(m, hashes)]
+                own = next(filter(None, ([b for m in mains or [root] for b in blocks(m, hashes, noise)]
+                                         for noise in (1, 2))), [])
                 outside = {h for _, a in blocks(root, hashes) for h in a} if mains else set()
                 rows.append({"page_id": page_id, "url": url,
-                             "article": xxhash.xxh64_intdigest("\0".join(t for t, _ in own)) >> 1,
+                             "article": xxhash.xxh64_intdigest(max((t for t, _ in own), key=len, default="")) >> 1,
                              "blocks": [{"text": t, "around": a} for t, a in own],
                              "outside": sorted(outside.difference(*(a for _, a in own)))})
             yield pa.RecordBatch.from_pylist(rows, schema)
@@ -179,15 +202,16 @@ def _parsed(pages: DataFrame) -> DataFrame:
              "blocks array<struct<text: string, around: array<long>>>, outside array<long>")
 
 
-def main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.1) -> DataFrame:
+def main_text(pages: DataFrame, min_share: float = 0.1, chance: float = 1.2) -> DataFrame:
     """The main text of every row of ``pages`` (page_id, url, html).
 
     Returns page_id, url, text and n_chars, its code points.  Character references are
     decoded, white space inside a block becomes one blank, and blocks are joined by one.
-    Subtrees that stand with at least ``min_pages`` different articles of a host, and with at
-    least ``min_share`` of all its different articles, are deleted.  Pages with equal article
-    texts count once, so copies do not make an article a template; the share keeps short
-    paragraphs that recur by chance on a large host.
+    Subtrees that stand with more than ``min_share`` of a host's n different articles, and
+    ``chance`` times the square root of n beyond it, are deleted.  So both articles of a host with
+    two have to hold them, and a quarter of 64; on a large host short paragraphs that recur by chance
+    stay.  Pages with the same longest paragraph count as one article, so its copies and
+    versions don't make it a template.
     A null or empty html gives an empty text; pages without a url share a host.
     """
     name = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#:]*)", 1)), F.lit(""))
@@ -195,8 +219,8 @@ def main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.1) ->
     subtrees = F.array_distinct(F.concat(F.flatten("blocks.around"), "outside"))
     articles = parsed.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
     templates = (parsed.select("host", "article", F.explode(subtrees).alias("hash")).distinct()
-                 .groupBy("host", "hash").count().filter(F.col("count") >= min_pages)
-                 .join(articles, "host").filter(F.col("count") >= min_share * F.col("articles")))
+                 .groupBy("host", "hash").count().filter("count > 1").join(articles, "host")
+                 .filter(F.col("count") > min_share * F.col("articles") + chance * F.sqrt("articles")))
     # Stored first, so that its size is known and a small table is sent to the texts.
     by_host = saved(templates.groupBy("host").agg(F.collect_list("hash").alias("template")), "site-templates")
     kept = F.filter("blocks", lambda b: F.col("template").isNull() | ~F.arrays_overlap(b["around"], "template"))

@@ -9,6 +9,7 @@ documents through it to locate every occurrence.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -54,41 +55,41 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def _locate(words: Words, ids: np.ndarray, size: int, phrases: np.ndarray, owners: np.ndarray) -> np.ndarray:
+def _locate(words: Words, ids: np.ndarray, size: int, phrases: np.ndarray, owners: np.ndarray,
+            most_phrases: int = 1 << 17) -> np.ndarray:
     """Which words lie in a phrase whose smallest document id is below that of their own text.
 
-    ``phrases`` holds sorted window hashes and ``owners`` those ids.  The short runs that stand for
-    these windows are read where they are first; the automaton finds them wherever they occur
-    in the texts, and the windows around each occurrence are then compared with the phrases.
+    ``phrases`` holds sorted window hashes and ``owners`` those ids.  Each word is spelt as one of
+    256 letters, which keeps automata small and quick.  The letters of a phrase are read where one text
+    has it; the automaton then finds every place in all texts that is spelt so, and these
+    places are compared with the hashes of the phrases.  An automaton takes at most
+    ``most_phrases`` phrases, so its memory is bounded however much recurs.
     """
     gone = np.zeros(len(words.hash) + 1, np.int64)
-    at, text, anchor = _windows(words, size)
-    if not len(at) or not len(phrases):
-        return gone[:-1] > 0
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     hashes = window_hashes(words.hash, size).view(np.int64)
-    known = np.isin(hashes[at], phrases)
-    run = min(RUN, size)
-    runs = window_hashes(words.hash, run)
-    found, first = np.unique(runs, return_index=True)
-    automaton = ahocorasick.Automaton()
-    for place in first[np.isin(found, anchor[known])].tolist():
-        phrase = b" ".join([words.data[s:e] for s, e in zip(words.start[place:place + run].tolist(),
-                                                            words.end[place:place + run].tolist())])
-        automaton.add_word(f" {phrase.decode('latin-1')} ", 0)
-    automaton.make_automaton()
-    for number in np.unique(text[known]).tolist():
-        a, b = int(words.first[number]), int(words.first[number + 1])
-        spread = b" ".join([b"", *words.data[words.start[a]:words.end[b - 1]].split(), b""])
-        ends = [end for end, _ in automaton.iter(spread.decode("latin-1"))]
-        # The blank behind word i of the text lies at the sum of the word lengths up to i, plus i + 1.
-        behind = np.cumsum(words.end[a:b] - words.start[a:b] + 1)
-        last = np.searchsorted(behind, np.array(ends, np.int64))
-        starts = np.unique((last - run + 1)[:, None] - np.arange(size - run + 1)) + a
-        starts = starts[(starts >= a) & (starts <= b - size)]
-        place = np.minimum(np.searchsorted(phrases, hashes[starts]), len(phrases) - 1)
-        starts = starts[(phrases[place] == hashes[starts]) & (owners[place] < ids[number])]
-        gone[starts] += 1
-        gone[starts + size] -= 1
+    if not len(hashes) or not len(phrases):
+        return gone[:-1] > 0
+    # The letter 0 behind each text stands in no phrase.
+    place = np.arange(len(text)) + text
+    letters = np.zeros(len(text) + len(words.first), "<u4")
+    letters[place] = (words.hash >> np.uint64(56)) + np.uint64(1)
+    spelt = letters.tobytes().decode("utf-32-le")
+    at = np.minimum(np.searchsorted(phrases, hashes), len(phrases) - 1)
+    known = np.flatnonzero((phrases[at] == hashes) & (text[:len(hashes)] == text[size - 1:]))
+    examples = place[known[np.unique(at[known], return_index=True)[1]]].tolist()
+    hits = [np.empty(0, np.int64)]
+    for low in range(0, len(examples), most_phrases):
+        automaton = ahocorasick.Automaton()
+        for start in examples[low:low + most_phrases]:
+            automaton.add_word(spelt[start:start + size], 0)
+        automaton.make_automaton()
+        hits.append(np.fromiter(chain.from_iterable(automaton.iter(spelt)), np.int64)[::2])
+    # Phrases of two automata may be spelt alike.
+    begin = np.searchsorted(place, np.unique(np.concatenate(hits)) - size + 1)
+    begin = begin[(phrases[at[begin]] == hashes[begin]) & (owners[at[begin]] < ids[text[begin]])]
+    gone[begin] += 1
+    gone[begin + size] -= 1
     return np.cumsum(gone[:-1]) > 0
 
 

@@ -96,7 +96,7 @@ def _fit_scale(loads: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[
     return float(beta[0]), float(beta[1])
 
 
-def fit_lexicon(docs: DataFrame, labels: DataFrame, most_texts: int = 16_000, most_stems: int = 2_000,
+def fit_lexicon(docs: DataFrame, labels: DataFrame, most_texts: int = 16_000,
                 least_texts: int = 4, min_weight: float = 3.0) -> Lexicon:
     """Learn a lexicon from labelled texts: ``labels`` has doc_id and toxic (1 or 0).
 
@@ -104,7 +104,8 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, most_texts: int = 16_000, mo
     enough, taken in the order of a hash of their id.  A stem is listed if at least
     ``least_texts`` toxic texts have it in different phrases and its log odds reach
     ``min_weight``; of stems that begin alike the shortest stands for all.  Phrases around listed words that occur
-    in clean texts but in no toxic one are excused.
+    in clean texts but in no toxic one are excused.  The words and phrases that reach the driver come
+    from the sample alone.  Labels that repeat a doc_id count once, as toxic if one of them is.
     """
     rated = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.max("toxic").alias("toxic"))
@@ -136,8 +137,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, most_texts: int = 16_000, mo
         odds = (F.log((F.col("toxic") + 0.5) / (total["toxic"] + 1.0))
                 - F.log((F.col("clean") + 0.5) / (total["clean"] + 1.0)))
         best = (counts.filter(F.col("toxic") >= least_texts).withColumn("weight", odds)
-                .filter(F.col("weight") >= min_weight)
-                .orderBy(F.desc(F.col("weight") * F.sqrt("toxic")), "stem").limit(most_stems).collect())
+                .filter(F.col("weight") >= min_weight).orderBy("stem").collect())
         counts.unpersist()
         known = {r["stem"]: r for r in best}
 
@@ -175,7 +175,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, most_texts: int = 16_000, mo
                 weights[stem] = float(known[stem]["weight"])
         excused = (found(Lexicon(weights)).groupBy("phrase")
                    .agg(F.max("toxic").alias("toxic"), F.count("*").alias("n"))
-                   .filter("toxic = 0 AND n > 1").orderBy(F.desc("n"), "phrase").limit(most_stems).collect())
+                   .filter("toxic = 0 AND n > 1").orderBy("phrase").collect())
         lexicon = Lexicon(weights, frozenset(r["phrase"] for r in excused))
 
         def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -116,7 +116,7 @@ def parse_record(record: bytes) -> dict:
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
         raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
-    number = lambda name: int(n) if (n := re.sub(r"\D", "", fields.get(name, ""))) else None
+    number = lambda name: int(n[0]) if (n := re.search(r"-?\d+", fields.get(name, ""))) else None
     return {"page_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"),
             "payload": payload, "payload_bytes": int(fields["X-Payload-Length"]),
             "payload_digest": digest, "record_type": fields["WARC-Type"],

@@ -14,7 +14,8 @@ def pages(spark, rows):
 
 def test_archive_round_trip(spark, tmp_path):
     rows = [(1, "http://a/x y", "<p>é</p>"), (2, None, None), (3, "u", ""), (4, "v", "<p>é</p>"), (5, "w", "\r\n\r\n\0"),
-            (6, "long", "ab" * (9 << 20)), (4, "v", "<p>é</p>"), (None, "n", "<p>é</p>")]
+            (6, "long", "ab" * (9 << 20)), (4, "v", "<p>é</p>"), (None, "n", "<p>é</p>"),
+            (-5, "minus", "m"), (-6, "minus", "m")]
     path = str(tmp_path / "warc")
     warc.write_warc(pages(spark, rows), path)
     back = warc.read_warc(spark, path).collect()
@@ -22,6 +23,7 @@ def test_archive_round_trip(spark, tmp_path):
     assert len(back) == len(rows)
     assert [found[k].record_type for k in ((4, "v"), (1, "http://a/x%20y"), (3, "u"), (2, None), (None, "n"))] == [
         "response", "revisit", "response", "revisit", "revisit"]
+    assert found[-6, "minus"].refers_to == -5 and found[-5, "minus"].record_type == "response"
     assert found[1, "http://a/x%20y"].refers_to == 4 and found[1, "http://a/x%20y"].payload_bytes == 9
     assert bytes(found[5, "w"].payload) == b"\r\n\r\n\0" and len(found[6, "long"].payload) == 18 << 20
     data = b"".join(p.read_bytes() for p in (tmp_path / "warc").glob("part-*"))
@@ -45,7 +47,7 @@ def test_main_text_of_marked_articles(spark):
 def test_site_templates_are_deleted(spark, words):
     rows = [(i, f"https://Host/{i}", f"<div><p>Our site</p><p>since 1999</p></div><div><p>{words(i, 9)}</p></div>")
             for i in range(12)] + [(99, "https://other/1", "<div><p>Our site</p></div>")]
-    got = {r.page_id: r.text for r in main_text.main_text(pages(spark, rows), min_pages=10).collect()}
+    got = {r.page_id: r.text for r in main_text.main_text(pages(spark, rows)).collect()}
     assert got == {**{i: words(i, 9) for i in range(12)}, 99: "Our site"}
 
 
@@ -53,7 +55,7 @@ def test_site_texts_inside_marked_articles_are_deleted_and_copies_stay(spark, wo
     page = "<article><div><p>Read more</p><p>on our site</p></div><p>{}</p></article>"
     rows = [(i, f"https://host/{i}", page.format(words(i, 9))) for i in range(12)]
     rows += [(i, f"https://copies/{i}", page.format(words(99, 9))) for i in range(20, 35)]
-    got = {r.page_id: r.text for r in main_text.main_text(pages(spark, rows), min_pages=10).collect()}
+    got = {r.page_id: r.text for r in main_text.main_text(pages(spark, rows)).collect()}
     assert got == {**{i: words(i, 9) for i in range(12)},
                    **{i: f"Read more on our site {words(99, 9)}" for i in range(20, 35)}}
 
@@ -65,6 +67,31 @@ def test_paragraphs_that_recur_by_chance_on_a_large_host_stay(spark, words):
     assert got == {i: words(i, 9) + " It rained." * (i < 12) for i in range(150)}
 
 
+def test_names_alone_never_delete_an_article(spark):
+    wrapped = {'class="page has-sidebar"': "All", 'class="no-comments"': "All", 'class="sidebar"': "All",
+               'id="sidebarLayout"': "All", 'class="x comment-list"': "", 'class="adBox"': "", 'role="navigation"': ""}
+    rows = [(i, f"http://h{i}/", f"<header>Site</header><div {a}><p>All</p></div>") for i, a in enumerate(wrapped)]
+    rows += [(50, "http://a/", "<p>a<img src=x>b<form>c</form>d</p>"),
+             (51, "http://b/", "<article><header><h1>Title</h1></header><div class=sidebar>no</div>text</article>")]
+    got = {r.page_id: r.text for r in main_text.main_text(pages(spark, rows)).collect()}
+    assert got == {**dict(enumerate(wrapped.values())), 50: "ab d", 51: "Title text"}
+
+
+def test_templates_without_telling_names_by_brute_force(spark, words):
+    # Made-up sites of 1 to 40 articles, with blocks that stand on all, many or few of their pages.
+    sites = {n: [[words(9000 + n, 6)] * (i % 9 != 1) + [words(i * 50 + n, 30)] + [words(7000 + n, 4)] * (i % 4 == 0)
+                 for i in range(n)] for n in (1, 2, 3, 5, 12, 40)}
+    rows = [(n * 100 + i, f"http://h{n}/{i}", "".join(f"<div><p>{b}</p></div>" for b in page))
+            for n, site in sites.items() for i, page in enumerate(site)]
+    got = {r.page_id: r.text for r in main_text.main_text(pages(spark, rows)).collect()}
+    for n, site in sites.items():
+        for i, page in enumerate(site):
+            stay = [b for b in page if sum(b in other for other in site) <= max(1, 0.1 * n + 1.2 * n ** 0.5)]
+            assert got[n * 100 + i] == " ".join(stay)
+    assert got[500] != " ".join(sites[5][0]) and got[100] == " ".join(sites[1][0])
+    assert main_text.main_text(pages(spark, rows).limit(0)).collect() == []
+
+
 def test_nearest_vectors_by_brute_force(spark):
     r = np.random.default_rng(3)
     x = r.normal(size=(3000, 16)).astype("f4").astype(float)
