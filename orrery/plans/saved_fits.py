@@ -73,6 +73,23 @@ def fit_reduced(pm: PointModels, k: int = 5, n: int = 3) -> ReducedFit:
                       pm.reduced_fit(k, n).centers_long(pm.spark), n)
 
 
+def fit_by_coordinates(pm: PointModels, k: int = 5, n: int = 3) -> ReducedFit:
+    """As :func:`fit_reduced`, for points that have no key of their own.
+
+    The fit starts from the different points, each with its count, dealt and sorted by their
+    coordinates, so neither order nor origin of the rows matters.  Clusters are numbered by their
+    smallest member, compared by the coordinates.
+    """
+    fit = ReducedFit(pm.scaler(), pm.components().where(F.col("component") <= n),
+                     pm.spark.createDataFrame([], "dataset_id long, cluster int, dim int, value double"), n)
+    parts = int(pm.spark.conf.get("spark.sql.shuffle.partitions"))
+    different = (pm.points.repartition(parts, *GROUP, *COORDS).groupBy(*GROUP, *COORDS)
+                 .agg(F.count("*").alias("n_rows")).sortWithinPartitions(*COORDS))
+    fit.centroids = KM.fit(fit.project(different), GROUP, fit.features, k, order_cols=COORDS,
+                           weight="n_rows").centers_long(pm.spark)
+    return fit
+
+
 def label_with_saved_fit(spark: SparkSession, folder: str, until: str = "2026-07-01 00:00:00") -> DataFrame:
     """Fit on the readings loaded before ``until`` (UTC), then label the later ones from the saved fit.
 
@@ -119,13 +136,7 @@ def cluster_text_folder(spark: SparkSession, path: str, k: int = 5) -> DataFrame
     points = parsed.where("reason IS NULL").select(F.lit(0).cast("long").alias("dataset_id"), *COORDS)
     pm = PointModels(points, key_cols=COORDS)
     try:
-        fit = ReducedFit(pm.scaler(), pm.components().where("component <= 3"),
-                         spark.createDataFrame([], "dataset_id long, cluster int, dim int, value double"))
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        different = (points.repartition(parts, *GROUP, *COORDS).groupBy(*GROUP, *COORDS)
-                     .agg(F.count("*").alias("n_lines")).sortWithinPartitions(*COORDS))
-        fit.centroids = KM.fit(fit.project(different), GROUP, fit.features, k, order_cols=COORDS,
-                               weight="n_lines").centers_long(spark)
+        fit = fit_by_coordinates(pm, k)
         fit.save(run)
         return run.save(fit.label(pm.points).select(*COORDS, *fit.features, "cluster"), "labelled")
     finally:
