@@ -112,7 +112,7 @@ def example_findings(spark: SparkSession, variants: int = 60) -> DataFrame:
     value = F.coalesce(*(F.when(F.col("kind") == k, v) for k, v in made.items()))
     line = F.regexp_replace(F.regexp_replace("line", r"\{\{", "{"), r"\}\}\}", "}}")
     return (spark.createDataFrame(rows, "line string, kind string, size int, secret int")
-            .crossJoin(F.broadcast(spark.range(variants).withColumnRenamed("id", "n")))
+            .withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(variants - 1))))
             .select(F.replace(line, F.lit("{}"), F.left(value, F.col("size"))).alias("text"), "secret"))
 
 
