@@ -30,20 +30,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Rows are told apart by id and text.  An id that comes with several texts keeps each text that
     is chosen in its own group; rows with equal id and text become one.
     """
-    rows = docs.filter("doc_id IS NOT NULL").withColumn("row_key", F.xxhash64("doc_id", "text"))
-    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("row_key"), "component_id").distinct()
-    first = (rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id")
-             .agg(F.min_by("row_key", F.struct("doc_id", "row_key")).alias("row_key")).select("row_key"))
-    kept = rows.join(first, "row_key").dropDuplicates(["row_key"]).select(docs.columns)
+    rows = docs.filter("doc_id IS NOT NULL").withColumn("-row_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(rows.select(F.col("-row_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("-row_key"), "component_id").distinct()
+    first = (rows.select("-row_key", "doc_id").join(groups, "-row_key").groupBy("component_id")
+             .agg(F.min_by("-row_key", F.struct("doc_id", "-row_key")).alias("-row_key")).select("-row_key"))
+    kept = rows.join(first, "-row_key").dropDuplicates(["-row_key"]).select(docs.columns)
     return kept.union(docs.filter("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document holds too; the rest of the text keeps its layout."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cleaned = remove_repeated_passages(docs, more=others, layout=True).withColumnRenamed("kept", "text")
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    # Further columns travel as one, so their names may be any.
+    rows = docs.select("doc_id", "text", F.struct(F.lit(0).alias("-"), *others).alias("others"))
+    cleaned = remove_repeated_passages(rows, more=("others",), layout=True)
+    return cleaned.select("doc_id", F.col("kept").alias("text"), F.length("kept").cast("long").alias("n_chars"),
+                          *(F.col("others")[c].alias(c) for c in others)).select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
