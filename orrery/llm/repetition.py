@@ -21,56 +21,98 @@ IS_SYMBOL = np.zeros(256, bool)
 IS_SYMBOL[list(b"#*$%&|<>")] = True
 
 
+class Windows:
+    """Fingerprints of all windows of a sequence, from sums of weighted values modulo two primes."""
+
+    PRIMES = (2_147_483_629, 2_147_483_647)
+
+    def __init__(self, values: np.ndarray):
+        self.sums, self.powers = [], []
+        values = values.astype(np.uint64)
+        for prime, base in zip(self.PRIMES, (1_000_003, 998_244_353)):
+            powers = np.ones(len(values) + 1, np.uint32)
+            done = 1
+            while done < len(powers):
+                more = powers[:len(powers) - done][:done]
+                powers[done:done + len(more)] = more.astype(np.uint64) * pow(base, done, prime) % prime
+                done += len(more)
+            sums = (values % prime + 1) * powers[:-1] % prime
+            np.cumsum(sums, out=sums)
+            self.sums.append(np.r_[0, sums % prime].astype(np.uint32))
+            self.powers.append(powers)
+
+    def same(self, a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+        """Whether the windows of ``size`` values from ``a`` and from ``b`` are equal, for each pair."""
+        low, high = np.minimum(a, b), np.maximum(a, b)
+        equal = np.ones(len(a), bool)
+        for prime, sums, powers in zip(self.PRIMES, self.sums, self.powers):
+            part = lambda at: (sums[at + size].astype(np.uint64) + prime - sums[at]) % prime
+            equal &= part(low) * powers[high - low] % prime == part(high)
+        return equal
+
+
 def longest_repeats(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """For each word, how many words from there on stand elsewhere in the same text too.
 
     ``words`` holds the word hashes of texts one after the other, text i at
     ``first[i]:first[i+1]``.  The suffix array comes from prefix doubling: ranks by 1, 2, 4, …
-    words, where only suffixes that still tie are sorted again.
+    words, where only suffixes that still tie are sorted again.  Neighbours are then compared by
+    fingerprints of their windows, so memory stays in proportion to the words.
     """
     if not len(words):
         return np.zeros(0, np.int64)
+    small = np.int32  # a slice holds fewer words than that
     sizes = np.diff(first)
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    place = np.arange(len(words)) + text  # each text ends with a sign of its own
+    text = np.repeat(np.arange(len(sizes), dtype=small), sizes)
+    place = np.arange(len(words), dtype=small) + text  # each text ends with a sign of its own
     n = len(words) + len(sizes)
-    order = np.lexsort((words, text))
+    order = np.lexsort((words, text)).astype(small)
     new = np.r_[True, (words[order][1:] != words[order][:-1]) | (text[order][1:] != text[order][:-1])]
-    rank = np.empty(n, np.int64)
+    del text
+    rank = np.empty(n, small)
     rank[first[1:] + np.arange(len(sizes))] = len(words) + np.arange(len(sizes))
-    starts = np.flatnonzero(new)
-    group = np.cumsum(new) - 1
-    rank[place[order]] = starts[group]
-    tied = place[order][np.diff(np.r_[starts, len(order)])[group] > 1]
-    levels, step = [rank], 1
+
+    def parts(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the group of each row starts, and whether it has more rows."""
+        starts = np.flatnonzero(new).astype(small)
+        many = np.diff(starts, append=small(len(new)))
+        return np.repeat(starts, many), np.repeat(many > 1, many)
+
+    start, more = parts(new)
+    rank[place[order]] = start
+    tied = place[order][more]
+    del order, start, more, new
+    first_words, step = Windows(rank), 1
     while len(tied):
-        own, after = rank[tied], rank[tied + step]
-        order = np.lexsort((after, own))
-        tied, own, after = tied[order], own[order], after[order]
+        order = np.lexsort((rank[tied + small(step)], rank[tied])).astype(small)
+        tied = tied[order]
+        del order
+        own, after = rank[tied], rank[tied + small(step)]
         fresh = np.r_[True, own[1:] != own[:-1]]
         new = fresh | np.r_[True, after[1:] != after[:-1]]
-        group_start = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
-        starts = np.flatnonzero(new)
-        group = np.cumsum(new) - 1
-        rank = rank.copy()
-        rank[tied] = own + starts[group] - group_start
-        levels.append(rank)
-        tied = tied[np.diff(np.r_[starts, len(tied)])[group] > 1]
+        del after
+        start, more = parts(new)
+        rank[tied] = own + start - parts(fresh)[0]
+        tied = tied[more]
         step *= 2
-    suffixes = np.argsort(rank, kind="stable")
-    a, b = suffixes[:-1], suffixes[1:]
-    near = np.flatnonzero(levels[0][a] == levels[0][b])
-    a, b = a[near], b[near]
-    common = np.zeros(len(near), np.int64)
-    for k in range(len(levels) - 1, -1, -1):
-        x, y = a + common, b + common
-        fits = (x < n) & (y < n)
-        same = fits & (levels[k][np.where(fits, x, 0)] == levels[k][np.where(fits, y, 0)])
-        common += same << k
-    longest = np.zeros(n, np.int64)
+    suffixes = np.argsort(rank, kind="stable").astype(small)
+    del rank
+    near = np.flatnonzero(first_words.same(suffixes[:-1], suffixes[1:], 1))
+    a, b = suffixes[near], suffixes[near + 1]
+    del suffixes, near
+    common = np.zeros(len(a), small)
+    # Each pass halves the step; texts end with signs of their own, so no passage runs over an end.
+    while step:
+        for at in range(0, len(a), 1 << 20):
+            x, y, found = (v[at:at + (1 << 20)] for v in (a, b, common))
+            fits = np.flatnonzero(np.maximum(x, y) + found + step <= n)
+            same = first_words.same(x[fits] + found[fits], y[fits] + found[fits], step)
+            found[fits[same]] += small(step)
+        step >>= 1
+    longest = np.zeros(n, small)
     np.maximum.at(longest, a, common)
     np.maximum.at(longest, b, common)
-    return longest[place]
+    return longest[place].astype(np.int64)
 
 
 def covered(longest: np.ndarray, least: int) -> np.ndarray:
