@@ -35,3 +35,10 @@ def test_cost_by_k_works_out_the_current_readings_once(spark, made_up_folder, pa
     assert passes == [folder]
     assert rows[3]["cost"] < 1000 < rows[2]["cost"]
     assert all(r["cost_ratio"] == pytest.approx(r["cost"] / total) for r in rows.values())
+
+
+def test_choose_k_works_out_the_current_readings_once(spark, made_up_folder, passes):
+    folder, total = made_up_folder
+    row, = PJ.choose_k(spark, folder, (1, 2, 3, 4, 5)).collect()
+    assert passes == [folder]
+    assert row["k"] in (2, 3) and row["cost_ratio"] == pytest.approx(row["cost"] / total)
